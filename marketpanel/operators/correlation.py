@@ -53,7 +53,13 @@ def tracked_symbols(watchlist: DataFrame, assets: DataFrame, prices: DataFrame)
 def _tracked_prices(tracked: list[tuple[str, str]], prices: DataFrame) -> DataFrame:
     spark = prices.sparkSession
     ids = F.broadcast(spark.createDataFrame(tracked, "symbol string, crypto_id string"))
-    return prices.join(ids, "crypto_id").select("date", "symbol", "price_usd")
+    # The semi join is pushed below the price table's deduplication, so only
+    # the tracked assets' landed rows are shuffled.
+    return (
+        prices.join(ids.select("crypto_id"), "crypto_id", "left_semi")
+        .join(ids, "crypto_id")
+        .select("date", "symbol", "price_usd")
+    )
 
 
 def _matrix(tracked: list[tuple[str, str]], prices: DataFrame) -> DataFrame:
