@@ -187,17 +187,22 @@ def _shares(assets: DataFrame, prices: DataFrame, require_cap: bool = False) ->
     # The total is a scalar subquery, not a window over the whole slice
     # (which would run in a single task) nor a join to a one-row table.
     total = rows.agg(F.sum("market_cap")).scalar()
-    return rows.withColumn("share", F.try_divide(F.col("market_cap"), total) * F.lit(100.0))
+    return rows.withColumn("share", F.try_divide(F.col("market_cap"), total) * F.lit(100.0)).withColumn(
+        "_total_ok", F.coalesce(total != 0, F.lit(False))
+    )
 
 
 def market_dominance(assets: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each asset's share of the total capitalisation at ``L``, largest first."""
+    """Each asset's share of the total capitalisation at ``L``, largest first.
+
+    Both the cap and the share are NULL when the cap is NULL or the total is 0.
+    """
     return (
         _shares(assets, prices)
         .select(
             "symbol",
             "name",
-            F.round(billions("market_cap"), 2).alias("market_cap_billions"),
+            F.when(F.col("_total_ok"), F.round(billions("market_cap"), 2)).alias("market_cap_billions"),
             F.round("share", 2).alias("dominance_pct"),
         )
         .orderBy(F.col("dominance_pct").desc_nulls_last(), "symbol", "name")

@@ -112,7 +112,7 @@ def dominance_breakdown(assets: DataFrame, prices: DataFrame, min_label_share: f
             "market_cap",
         )
         .orderBy(F.col("market_cap").desc(), "symbol", "name")
-        .drop("market_cap")
+        .drop("market_cap", "_total_ok")
     )
 
 
@@ -181,9 +181,14 @@ def largest_assets(snapshots: DataFrame, limit: int = 5) -> DataFrame:
     )
 
 
+def preview(df: DataFrame, n: int, order_by) -> DataFrame:
+    """The first ``n`` rows in an explicit order (Spark has no row order of its own)."""
+    return df.orderBy(*([order_by] if isinstance(order_by, str) else order_by)).limit(n)
+
+
 def preview_latest_quotes(raw: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most recently arrived landed rows, newest first."""
-    return raw.orderBy(F.col("seq").desc()).limit(n)
+    return preview(raw, n, F.col("seq").desc())
 
 
 def shared_symbols(assets: DataFrame) -> DataFrame:
@@ -239,3 +244,31 @@ def watchlist_coverage(watchlist: DataFrame, assets: DataFrame, snapshots: DataF
         )
         .orderBy("crypto_id")
     )
+
+
+def return_distribution(assets: DataFrame, metrics: DataFrame, width: float = 1.0) -> DataFrame:
+    """The return-distribution chart: a histogram of each symbol's daily returns.
+
+    Bins are ``width`` percentage points wide, ``[bin_low, bin_low + width)``,
+    over the whole history; ``share_pct`` is the bin's share of the symbol's
+    days.  A grouped count per ``(symbol, bin)`` with a map-side partial step,
+    so no symbol's returns are ever gathered in one place.
+    """
+    w = F.lit(float(width))
+    binned = (
+        metrics.join(_labels(assets), "crypto_id")
+        .select("symbol", (F.floor(F.col("daily_return") / w) * w).alias("bin_low"))
+    )
+    counts = binned.groupBy("symbol", "bin_low").agg(F.count(F.lit(1)).alias("days"))
+    totals = binned.groupBy("symbol").agg(F.count(F.lit(1)).alias("_all"))
+    return (
+        counts.join(totals, "symbol")
+        .select(
+            "symbol",
+            F.col("bin_low").cast("double").alias("bin_low"),
+            (F.col("bin_low") + w).cast("double").alias("bin_high"),
+            "days",
+            (F.col("days") * F.lit(100.0) / F.col("_all")).alias("share_pct"),
+        )
+        .orderBy("symbol", "bin_low")
+    )

@@ -126,7 +126,9 @@ shares AS (
 )"""
 
 MARKET_DOMINANCE_SQL = f"""WITH {PRICES}, {_SHARES}
-SELECT symbol, name, {r("market_cap / 1e9")} AS market_cap_billions, {r("share")} AS dominance_pct
+SELECT symbol, name,
+       CASE WHEN (SELECT sum(market_cap) FROM rows_at_l) <> 0 THEN {r("market_cap / 1e9")} END AS market_cap_billions,
+       {r("share")} AS dominance_pct
 FROM shares
 ORDER BY dominance_pct DESC NULLS LAST, symbol, name"""
 
@@ -474,3 +476,16 @@ SELECT symbol_a, symbol_b,
             WHEN sa.s * sb.s > 0 THEN greatest(-1.0, least(1.0, cv / (sa.s * sb.s))) END AS correlation
 FROM pairs JOIN sd sa ON sa.symbol = symbol_a JOIN sd sb ON sb.symbol = symbol_b
 ORDER BY symbol_a, symbol_b"""
+
+
+def return_distribution(spark: SparkSession, folder: str, width: float = 1.0) -> DataFrame:
+    t = landed(spark, folder)
+    return R.return_distribution(t.coins, metrics(t), width=width)
+
+
+RETURN_DISTRIBUTION_SQL = f"""WITH {METRICS},
+b AS (SELECT symbol, floor(daily_return / 1.0) * 1.0 AS bin_low FROM {JOINED_M})
+SELECT symbol, CAST(bin_low AS DOUBLE) AS bin_low, CAST(bin_low + 1.0 AS DOUBLE) AS bin_high, count(*) AS days,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY symbol) AS share_pct
+FROM b GROUP BY symbol, bin_low
+ORDER BY symbol, bin_low"""

@@ -155,3 +155,17 @@ def test_price_analysis_keeps_first_days_with_null_metrics(spark, assets):
     assert len(rows) == 3 and rows[-1]["daily_return"] is None
     joined = A.price_analysis(assets, p, metrics=build_metrics(p)).collect()
     assert rows == joined
+
+
+def test_zero_total_cap_gives_null_shares_and_caps(spark, assets):
+    p = prices_df(spark, [("a", day(0), 1.0, 0.0, 1.0), ("b", day(0), 1.0, None, 1.0)])
+    rows = A.market_dominance(assets, p).collect()
+    assert len(rows) == 2 and all(r["market_cap_billions"] is None and r["dominance_pct"] is None for r in rows)
+
+
+def test_run_sql_sees_tables_and_views(spark, assets):
+    from marketpanel.sources.sql import run_sql
+
+    p = prices_df(spark, series("a", [1, 2, 3]))
+    out = run_sql(spark, assets, p, build_metrics(p), "SELECT count(*) AS n FROM vw_price_analysis WHERE daily_return IS NOT NULL")
+    assert out.first()["n"] == 2
