@@ -124,26 +124,32 @@ def return_correlation(watchlist: DataFrame, assets: DataFrame, prices: DataFram
     if not symbols:
         return prices.sparkSession.createDataFrame([], "symbol_a string, symbol_b string, correlation double")
     wide = _aligned(tracked, prices).groupBy("date").pivot("symbol", symbols).agg(F.first("asset_return"))
-    col = {s: F.col(f"`{s}`") for s in symbols}
-    aggs = [F.stddev_samp(col[s]).alias(f"sd{i}") for i, s in enumerate(symbols)]
-    pairs = [(i, j) for i in range(len(symbols)) for j in range(i + 1, len(symbols))]
-    aggs += [F.covar_samp(col[symbols[i]], col[symbols[j]]).alias(f"cv{i}_{j}") for i, j in pairs]
+    # The expressions are SQL text: a few hundred pair aggregates parse in one
+    # call each instead of dozens of client round trips per matrix cell.
+    name = {s: "`" + s.replace("`", "``") + "`" for s in symbols}
+    k = len(symbols)
+    aggs = [F.expr(f"stddev_samp({name[s]})").alias(f"sd{i}") for i, s in enumerate(symbols)]
+    aggs += [
+        F.expr(f"covar_samp({name[symbols[i]]}, {name[symbols[j]]})").alias(f"cv{i}_{j}")
+        for i in range(k)
+        for j in range(i + 1, k)
+    ]
     stats = wide.agg(*aggs)
 
-    def corr(i: int, j: int):
+    def corr(i: int, j: int) -> str:
         if i == j:
-            return F.when(F.col(f"sd{i}") > 0, F.lit(1.0))
+            return f"CASE WHEN sd{i} > 0 THEN 1.0D END"
         a, b = min(i, j), max(i, j)
-        r = F.try_divide(F.col(f"cv{a}_{b}"), F.col(f"sd{a}") * F.col(f"sd{b}"))
-        return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-
-    cells = [
-        F.struct(
-            F.lit(symbols[i]).alias("symbol_a"),
-            F.lit(symbols[j]).alias("symbol_b"),
-            corr(i, j).cast("double").alias("correlation"),
+        return (
+            f"CASE WHEN sd{a} * sd{b} > 0 "
+            f"THEN greatest(-1.0D, least(1.0D, cv{a}_{b} / (sd{a} * sd{b}))) END"
         )
-        for i in range(len(symbols))
-        for j in range(len(symbols))
-    ]
-    return stats.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+
+    cells = ", ".join(
+        f"{_sql_text(symbols[i])}, {_sql_text(symbols[j])}, {corr(i, j)}" for i in range(k) for j in range(k)
+    )
+    return stats.selectExpr(f"stack({k * k}, {cells}) AS (symbol_a, symbol_b, correlation)")
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

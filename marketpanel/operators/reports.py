@@ -183,7 +183,8 @@ def largest_assets(snapshots: DataFrame, limit: int = 5) -> DataFrame:
 
 def preview(df: DataFrame, n: int, order_by) -> DataFrame:
     """The first ``n`` rows in an explicit order (Spark has no row order of its own)."""
-    return df.orderBy(*([order_by] if isinstance(order_by, str) else order_by)).limit(n)
+    keys = list(order_by) if isinstance(order_by, (list, tuple)) else [order_by]
+    return df.orderBy(*keys).limit(n)
 
 
 def preview_latest_quotes(raw: DataFrame, n: int = 10) -> DataFrame:

@@ -9,10 +9,12 @@ stored day.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketpanel.operators import analytics as A
 from marketpanel.operators import correlation as C
 from marketpanel.operators import reports as R
+from marketpanel.operators.cleaning import price_table
 from marketpanel.plans.inputs import landed, metrics, prices, replay_day
 from marketpanel.plans.sql_common import LATEST, METRICS, PRICES, r
 
@@ -414,9 +416,16 @@ FROM watchlist w
 ORDER BY w.crypto_id"""
 
 
+def _tracked_prices(t) -> DataFrame:
+    # Only watchlist ids can be tracked, so the landed history is reduced to
+    # them before it is deduplicated (the watchlist is a fixed, small table).
+    ids = F.broadcast(t.watchlist.select("crypto_id").distinct())
+    return price_table(t.raw_prices.join(ids, "crypto_id", "left_semi"))
+
+
 def price_matrix(spark: SparkSession, folder: str) -> DataFrame:
     t = landed(spark, folder)
-    return C.price_matrix(t.watchlist, t.coins, prices(t))
+    return C.price_matrix(t.watchlist, t.coins, _tracked_prices(t))
 
 
 _TRACKED = f"""tracked AS (
@@ -435,7 +444,7 @@ SELECT date, symbol, price_usd FROM matrix ORDER BY date, symbol"""
 
 def aligned_returns(spark: SparkSession, folder: str) -> DataFrame:
     t = landed(spark, folder)
-    return C.aligned_returns(t.watchlist, t.coins, prices(t))
+    return C.aligned_returns(t.watchlist, t.coins, _tracked_prices(t))
 
 
 _ALIGNED = f"""{_TRACKED},
@@ -461,7 +470,7 @@ SELECT date, symbol, asset_return FROM aligned ORDER BY date, symbol"""
 
 def return_correlation(spark: SparkSession, folder: str) -> DataFrame:
     t = landed(spark, folder)
-    return C.return_correlation(t.watchlist, t.coins, prices(t))
+    return C.return_correlation(t.watchlist, t.coins, _tracked_prices(t))
 
 
 RETURN_CORRELATION_SQL = f"""WITH {PRICES}, {_ALIGNED},

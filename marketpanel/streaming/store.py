@@ -28,6 +28,7 @@ after a failure gives the same tables.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,7 +121,16 @@ class PriceStore:
 
     def upsert(self, batch: DataFrame) -> list:
         """Merge landed rows into the winners; returns the touched asset ids' buckets."""
-        incoming = latest_quotes(batch.select(*RAW_COLUMNS))
+        # The batch's winners feed both the touched-partition list and the
+        # merge; they are kept (memory, then disk) for the two uses.  A lost
+        # executor only means recomputing them from the batch.
+        incoming = latest_quotes(batch.select(*RAW_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self._merge(incoming)
+        finally:
+            incoming.unpersist()
+
+    def _merge(self, incoming: DataFrame) -> list:
         touched = incoming.groupBy(_month().alias("month"), _bucket(self.buckets).alias("bucket")).count().collect()
         if not touched:
             return []
