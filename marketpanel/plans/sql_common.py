@@ -1,6 +1,6 @@
-"""Shared pieces of the reference SQL that states what the jobs return.
+"""Shared pieces of the expected-result SQL that states what the jobs return.
 
-The reference SQL is plain DuckDB-dialect SQL over the landed tables
+The expected-result SQL is plain DuckDB-dialect SQL over the landed tables
 registered as views under their names.  The tests run it next to the Spark
 jobs and compare the results.  Rounding goes through the decimal text of
 the double, which rounds halves away from zero exactly as Spark's ``round``.

@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark job's result with its reference SQL run in DuckDB."""
+"""Helpers that compare a Spark job's result with its expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
