@@ -111,9 +111,11 @@ class PriceStore:
     # ------------------------------------------------------------ writes
 
     def _overwrite_partitions(self, df: DataFrame, path: str, column: str) -> None:
+        # No repartition by the partition column: that would give one task a
+        # whole month.  Every task writes its share of each touched partition,
+        # and the partitions a write touches are replaced as a whole.
         (
-            df.repartition(column)
-            .write.mode("overwrite")
+            df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(column)
             .parquet(path)
