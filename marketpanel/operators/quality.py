@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.operators.cleaning import asset_table, dedupe_prices, latest_quotes, normalize_missing
-from marketpanel.operators.metrics import build_metrics
+from marketpanel.operators.metrics import with_metrics
 
 
 def _null_counts(df: DataFrame, table: str, columns) -> DataFrame:
@@ -56,25 +56,33 @@ def orphan_rows(raw: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def constraint_report(snapshots: DataFrame, raw: DataFrame) -> DataFrame:
-    """Breaches per table and rule over the load inputs, six rows, zeros included."""
+    """Breaches per table and rule over the load inputs, six rows, zeros included.
+
+    The price rules come from one pass over the deduplicated history: the
+    per-key count reuses the deduplication's partitioning (no new shuffle),
+    and the known ids are joined once.
+    """
     id_rows = snapshots.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     assets = snapshots.agg(
         F.count_if(F.col("symbol").isNull()).alias("not_null|symbol"),
         F.count_if(F.col("name").isNull()).alias("not_null|name"),
-        F.lit(0).alias("unique|id"),
     ).withColumn(
         "unique|id", id_rows.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))).scalar()
     )
-    kept = latest_quotes(raw)
-    key_rows = kept.groupBy("crypto_id", "date").agg(F.count(F.lit(1)).alias("n"))
-    known = snapshots.select(F.col("id").alias("crypto_id")).filter(F.col("crypto_id").isNotNull()).distinct()
-    orphans = kept.join(known, "crypto_id", "left_anti")
-    prices = kept.agg(F.count_if(F.col("price").isNull()).alias("not_null|price")).withColumns({
-        "unique|crypto_id,date": key_rows.agg(
-            F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))
-        ).scalar(),
-        "foreign_key|crypto_id": orphans.agg(F.count(F.lit(1))).scalar(),
-    })
+    per_key = latest_quotes(raw).groupBy("crypto_id", "date").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("price").isNull()).alias("nulls")
+    )
+    known = (
+        snapshots.select(F.col("id").alias("crypto_id"))
+        .filter(F.col("crypto_id").isNotNull())
+        .distinct()
+        .withColumn("_known", F.lit(True))
+    )
+    prices = per_key.join(known, "crypto_id", "left").agg(
+        F.coalesce(F.sum("nulls"), F.lit(0)).alias("not_null|price"),
+        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("unique|crypto_id,date"),
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("n"))), F.lit(0)).alias("foreign_key|crypto_id"),
+    )
 
     def rows(df: DataFrame, table: str) -> DataFrame:
         long = df.unpivot([], df.columns, "_rule", "violations")
@@ -89,16 +97,37 @@ def constraint_report(snapshots: DataFrame, raw: DataFrame) -> DataFrame:
     return rows(assets, "assets").unionByName(rows(prices, "prices"))
 
 
-def table_counts(assets: DataFrame, prices: DataFrame, metrics: DataFrame | None = None) -> DataFrame:
-    """Row count of each stored table: three rows."""
-    metrics = build_metrics(prices) if metrics is None else metrics
+def _price_and_metric_counts(prices: DataFrame, metrics: DataFrame | None) -> DataFrame:
+    """One row: price rows, metrics rows, first and last day.
 
-    def one(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
+    Without a stored metrics table the metrics rows are counted in the same
+    window pass that would build them (a row has metrics when it has a
+    return), so the price table is derived once.
+    """
+    if metrics is None:
+        return with_metrics(prices).agg(
+            F.count(F.lit(1)).alias("prices_count"),
+            F.count("daily_return").alias("metrics_count"),
+            F.min("date").alias("min_date"),
+            F.max("date").alias("max_date"),
         )
+    return prices.agg(
+        F.count(F.lit(1)).alias("prices_count"),
+        F.min("date").alias("min_date"),
+        F.max("date").alias("max_date"),
+    ).withColumn("metrics_count", metrics.agg(F.count(F.lit(1))).scalar())
 
-    return one(assets, "assets").unionByName(one(prices, "prices")).unionByName(one(metrics, "metrics"))
+
+def table_counts(assets: DataFrame, prices: DataFrame, metrics: DataFrame | None = None) -> DataFrame:
+    """Row count of each stored table: three rows."""
+    counts = _price_and_metric_counts(prices, metrics).withColumn(
+        "assets", assets.agg(F.count(F.lit(1))).scalar()
+    )
+    return counts.select(
+        F.col("assets"), F.col("prices_count").alias("prices"), F.col("metrics_count").alias("metrics")
+    ).unpivot([], ["assets", "prices", "metrics"], "table_name", "row_count").select(
+        "table_name", F.col("row_count").cast("bigint")
+    )
 
 
 def date_coverage(prices: DataFrame) -> DataFrame:
@@ -108,15 +137,10 @@ def date_coverage(prices: DataFrame) -> DataFrame:
 
 def verify_load(assets: DataFrame, prices: DataFrame, metrics: DataFrame | None = None) -> DataFrame:
     """Counts of the three stored tables and the date range, in exactly one row."""
-    metrics = build_metrics(prices) if metrics is None else metrics
-    return prices.agg(
-        F.count(F.lit(1)).alias("prices_count"),
-        F.min("date").alias("min_date"),
-        F.max("date").alias("max_date"),
-    ).select(
+    return _price_and_metric_counts(prices, metrics).select(
         assets.agg(F.count(F.lit(1))).scalar().alias("assets_count"),
         "prices_count",
-        metrics.agg(F.count(F.lit(1))).scalar().alias("metrics_count"),
+        "metrics_count",
         "min_date",
         "max_date",
     )
