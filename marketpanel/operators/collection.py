@@ -7,7 +7,7 @@ what landed; the HTTP fetching itself happens outside Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions import as_date
@@ -41,6 +41,16 @@ def collected_history(chart_payloads: DataFrame, watchlist: DataFrame) -> DataFr
     return parse_chart_payloads(_tracked(chart_payloads, watchlist))
 
 
+def last_fetch_time(asset_payloads: DataFrame, chart_payloads: DataFrame, watchlist: DataFrame) -> Column:
+    """The latest fetch time of the tracked ids' responses, as ISO-8601 UTC text."""
+    times = _tracked(asset_payloads, watchlist).select("fetched_at").unionByName(
+        _tracked(chart_payloads, watchlist).select("fetched_at")
+    )
+    return times.agg(
+        F.date_format(F.to_utc_timestamp(F.max("fetched_at"), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    ).scalar()
+
+
 def combine_batches(raw: DataFrame, chart_payloads: DataFrame) -> DataFrame:
     """The landed history followed by every newly parsed history point.
 
@@ -74,11 +84,12 @@ def collection_manifest(
     asset_payloads: DataFrame,
     chart_payloads: DataFrame,
     watchlist: DataFrame,
-    collection_date: str,
+    collection_date: str | Column,
     days_of_history: int = 90,
 ) -> DataFrame:
     """One row summarising a collection run.
 
+    ``collection_date``: the run time as ISO-8601 text (or a Column giving it);
     ``cryptos_count``: tracked ids with at least one parsed snapshot;
     ``data_points``: parsed history rows before deduplication; ``cryptos``:
     every requested id, sorted (the watchlist is bounded, so collecting its
@@ -88,7 +99,9 @@ def collection_manifest(
     got = snapshots.agg(F.count_distinct("crypto_id")).scalar()
     points = collected_history(chart_payloads, watchlist).agg(F.count(F.lit(1))).scalar()
     return watchlist.agg(F.sort_array(F.collect_set("crypto_id")).alias("cryptos")).select(
-        F.lit(collection_date).alias("collection_date"),
+        (collection_date if isinstance(collection_date, Column) else F.lit(collection_date)).alias(
+            "collection_date"
+        ),
         got.cast("bigint").alias("cryptos_count"),
         F.lit(days_of_history).cast("int").alias("days_of_history"),
         points.cast("bigint").alias("data_points"),
