@@ -251,7 +251,7 @@ def weekly_trends(assets: DataFrame, prices: DataFrame, as_of=None, days: int =
 
 def risk_return(assets: DataFrame, metrics: DataFrame, as_of=None, days: int = 90) -> DataFrame:
     """Mean daily return per unit of mean 30-day volatility per label, with a rating."""
-    ratio = F.col("_r") / F.col("_v")
+    ratio = F.try_divide(F.col("_r"), F.col("_v"))
     return (
         _since(metrics, as_of, days)
         .join(_labels(assets), "crypto_id")

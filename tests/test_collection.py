@@ -134,3 +134,15 @@ def test_csv_round_trip_keeps_text_and_skips_empty_writes(spark, scratch):
     empty = raw.limit(0)
     assert files.write_raw_csv(empty, snaps.limit(0), scratch) == {"history": False, "snapshots": False}
     assert files.read_history_csv(spark, f"{scratch}/history").count() == 2
+
+
+def test_short_or_null_points_give_nulls_not_errors(spark):
+    # made-up history response with a point missing its value and a null point
+    body = json.dumps({
+        "prices": [[1735689600000.0], [1735776000000.0, 2.0], None],
+        "market_caps": [[0, 1.0], [0, None], [0, 3.0]],
+        "total_volumes": [[0, 1.0], [0, 1.0], [0, 1.0]],
+    })
+    df = spark.createDataFrame([(1, "a", T0, 200, 90, body)], schemas.CHART_PAYLOADS)
+    rows = [(r["seq"], r["date"], r["price"]) for r in Pl.parse_chart_payloads(df).orderBy("seq").collect()]
+    assert rows == [(0, dt.date(2025, 1, 1), None), (1, dt.date(2025, 1, 2), 2.0), (2, None, None)]
