@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.operators.cleaning import asset_table, dedupe_prices, latest_quotes, normalize_missing
+from marketpanel.operators.cleaning import dedupe_prices, latest_quotes, normalize_missing
 from marketpanel.operators.metrics import with_metrics
 
 
@@ -147,6 +147,6 @@ def verify_load(assets: DataFrame, prices: DataFrame, metrics: DataFrame | None
 
 
 __all__ = [
-    "asset_table", "constraint_report", "date_coverage", "key_violations", "null_violations",
+    "constraint_report", "date_coverage", "key_violations", "null_violations",
     "orphan_rows", "table_counts", "verify_load",
 ]
