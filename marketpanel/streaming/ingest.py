@@ -71,12 +71,14 @@ def stream_prices(
     checkpoint: str,
     path_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> PriceStore:
-    """Stream landed history files from ``source`` into ``store`` until no new file is left.
-
-    Uses an available-now trigger, so a scheduled run processes everything
-    that landed since the last checkpoint and stops; with a processing-time
-    trigger the same query would run continuously.
+    processing_time: str | None = None,
+):
+    """Stream landed history files from ``source`` into ``store``.
+
+    By default an available-now trigger processes everything that landed
+    since the last checkpoint, then stops, and the store is returned.  With
+    ``processing_time`` (such as ``"10 minutes"``) the query keeps running and
+    the started ``StreamingQuery`` is returned instead.
     """
     reader = spark.readStream.schema(schemas.RAW_PRICES)
     if path_glob:
@@ -88,11 +90,9 @@ def stream_prices(
     def apply(batch: DataFrame, epoch: int) -> None:
         store.apply(batch, f"epoch-{epoch}")
 
-    query = (
-        stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return store

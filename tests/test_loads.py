@@ -150,3 +150,19 @@ def test_stream_ingest_any_order_and_restart(spark, scratch, order):
     want = Cl.price_table(raw.unionByName(extra))
     assert _rows(store.prices()) == _rows(want)
     assert _rows(store.metrics()) == _rows(build_metrics(want))
+
+
+def test_continuous_stream_keeps_the_store_current(spark, scratch):
+    raw = _late_raw(spark)
+    src = f"{scratch}/landing"
+    raw.write.mode("append").parquet(src)
+    store = PriceStore(spark, f"{scratch}/store", buckets=4)
+    query = stream_prices(spark, src, store, f"{scratch}/ck", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        extra = raw_df(spark, [("c", day(3), 2.0, None, None, T0, 50)])
+        extra.write.mode("append").parquet(src)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _rows(store.prices()) == _rows(Cl.price_table(raw.unionByName(extra)))
