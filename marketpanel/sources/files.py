@@ -13,6 +13,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketpanel import schemas
 from marketpanel.functions import nan_to_null
@@ -73,15 +74,35 @@ def read_assets(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_prices(spark: SparkSession, path: str) -> DataFrame:
+def read_prices(spark: SparkSession, path: str, arrival: str = "column") -> DataFrame:
     """History rows from CSV in the stored column names, with the arrival order.
 
     The files written by :func:`write_raw_csv` carry ``seq``, the arrival
-    order, as a column: Spark has no row order of its own, and a rewrite may
-    reorder rows, so the order must travel as data.  NaN is left for the
-    cleaning step.
+    order, as a column (``arrival="column"``): Spark has no row order of its
+    own, and a rewrite may reorder rows, so the order must travel as data.
+    For history files without it (``arrival="file"``) the order is the file
+    order: rows are numbered by file path, block offset and position in the
+    block, captured at the scan, through a range-partitioned sort, so no
+    single task numbers every row.  NaN is left for the cleaning step.
     """
-    return read_history_csv(spark, path).select(
+    if arrival == "column":
+        df = read_history_csv(spark, path)
+    elif arrival == "file":
+        schema = T.StructType([f for f in schemas.HISTORY_CSV.fields if f.name != "seq"])
+        df = (
+            read_csv(spark, path, schema)
+            .select(
+                "*",
+                F.col("_metadata.file_path").alias("_file"),
+                F.col("_metadata.file_block_start").alias("_block"),
+                F.monotonically_increasing_id().alias("_pos"),
+            )
+            .orderBy("_file", "_block", "_pos")
+            .withColumn("seq", F.monotonically_increasing_id())
+        )
+    else:
+        raise ValueError(f"arrival must be 'column' or 'file', not {arrival!r}")
+    return df.select(
         "crypto_id",
         "date",
         F.col("price").alias("price_usd"),

@@ -146,3 +146,20 @@ def test_short_or_null_points_give_nulls_not_errors(spark):
     df = spark.createDataFrame([(1, "a", T0, 200, 90, body)], schemas.CHART_PAYLOADS)
     rows = [(r["seq"], r["date"], r["price"]) for r in Pl.parse_chart_payloads(df).orderBy("seq").collect()]
     assert rows == [(0, dt.date(2025, 1, 1), None), (1, dt.date(2025, 1, 2), 2.0), (2, None, None)]
+
+
+def test_history_without_seq_takes_the_file_order(spark, scratch):
+    # made-up history files in the shape of a plain export without an arrival column
+    first = "crypto_id,date,price,market_cap,volume\na,2025-01-01,1.0,,\na,2025-01-01,2.0,,\n"
+    second = "crypto_id,date,price,market_cap,volume\na,2025-01-01,3.0,,\nb,2025-01-02,4.0,,\n"
+    import os
+
+    os.makedirs(f"{scratch}/plain")
+    for name, text in (("part-00000.csv", first), ("part-00001.csv", second)):
+        with open(f"{scratch}/plain/{name}", "w") as fh:
+            fh.write(text)
+    rows = files.read_prices(spark, f"{scratch}/plain", arrival="file").orderBy("seq").collect()
+    assert [r["price_usd"] for r in rows] == [1.0, 2.0, 3.0, 4.0]
+    assert len({r["seq"] for r in rows}) == 4
+    latest = {(r["crypto_id"], r["date"]): r["price_usd"] for r in rows}
+    assert latest[("a", dt.date(2025, 1, 1))] == 3.0
