@@ -158,9 +158,14 @@ INCREMENTAL_PRICE_LOAD_SQL = LOAD_MARKET_TABLES_SQL
 def _stream_store(spark: SparkSession, folder: str, out: str | None) -> PriceStore:
     out = (out or new_run_dir(spark, "stream")).rstrip("/")
     store = PriceStore(spark, f"{out}/store")
-    return stream_prices(
-        spark, folder.rstrip("/"), store, f"{out}/checkpoint", path_glob="raw_prices.parquet"
-    )
+    # The landed history is either one file among the folder's tables or a
+    # directory of files; a stream reads a directory, so pick the right one.
+    history = f"{folder.rstrip('/')}/raw_prices.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(history)
+    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory():
+        return stream_prices(spark, history, store, f"{out}/checkpoint")
+    return stream_prices(spark, folder.rstrip("/"), store, f"{out}/checkpoint", path_glob="raw_prices.parquet")
 
 
 def stream_price_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

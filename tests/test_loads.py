@@ -166,3 +166,13 @@ def test_continuous_stream_keeps_the_store_current(spark, scratch):
     finally:
         query.stop()
     assert _rows(store.prices()) == _rows(Cl.price_table(raw.unionByName(extra)))
+
+
+def test_stream_jobs_read_a_history_directory(spark, data_dir, scratch):
+    from marketpanel.plans.load import stream_price_ingest
+
+    landed = f"{scratch}/landed"
+    raw = read_landed(spark, f"{data_dir}/sf0.001", "raw_prices")
+    raw.repartition(3).write.parquet(f"{landed}/raw_prices.parquet")
+    got = stream_price_ingest(spark, landed, out=f"{scratch}/out")
+    assert _rows(got) == _rows(Cl.price_table(raw))
