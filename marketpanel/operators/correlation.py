@@ -6,11 +6,11 @@ so the tracked symbols are a bounded list and may be broadcast or used as
 pivot values.  Two tracked ids with one symbol would silently merge in a
 symbol-keyed matrix, so the operators refuse such input.
 
-Everything is kept in long form, partitioned by symbol along the date axis.
-The correlation matrix is one aggregate pass over one row per date (the
-aligned returns pivoted to one column per symbol), computing every pair's
-covariance in the same partial/final aggregate; no pairs of rows are
-ever emitted.
+The carry-forward runs in long form, partitioned by symbol along the date
+axis.  The matrix, the completeness test and the correlation use one row
+per date with a column per tracked symbol; the correlation matrix is one
+aggregate pass over those rows, computing every pair's covariance in the
+same partial/final aggregate, so no pairs of rows are ever emitted.
 """
 
 from __future__ import annotations
@@ -62,41 +62,67 @@ def _tracked_prices(tracked: list[tuple[str, str]], prices: DataFrame) -> DataFr
     )
 
 
+def _wide(long: DataFrame, value: str, symbols: list[str]) -> DataFrame:
+    """One row per date with one column ``c<i>`` per tracked symbol.
+
+    Each (date, symbol) cell holds at most one value, so one conditional
+    aggregate per symbol builds the row in a single partial/final
+    aggregation; the symbol list is bounded by the watchlist.
+    """
+    return long.groupBy("date").agg(
+        *[F.max(F.when(F.col("symbol") == F.lit(s), F.col(value))).alias(f"c{i}") for i, s in enumerate(symbols)]
+    )
+
+
+def _long(wide: DataFrame, value: str, symbols: list[str]) -> DataFrame:
+    """Back from one column per symbol to ``(date, symbol, value)`` rows, NULL cells kept."""
+    cells = ", ".join(f"{_sql_text(s)}, c{i}" for i, s in enumerate(symbols))
+    return wide.selectExpr("date", f"stack({len(symbols)}, {cells}) AS (symbol, {value})")
+
+
 def _matrix(tracked: list[tuple[str, str]], prices: DataFrame) -> DataFrame:
     symbols = [s for s, _ in tracked]
     long = _tracked_prices(tracked, prices)
     if not symbols:
         return long.select("date", "symbol", "price_usd").limit(0)
-    wide = long.groupBy("date").pivot("symbol", symbols).agg(F.first("price_usd"))
-    return wide.unpivot(
-        ["date"], [F.col(f"`{s}`").alias(s) for s in symbols], "symbol", "price_usd"
-    ).select("date", "symbol", "price_usd")
+    return _long(_wide(long, "price_usd", symbols), "price_usd", symbols)
 
 
-def _aligned(tracked: list[tuple[str, str]], prices: DataFrame) -> DataFrame:
-    matrix = _matrix(tracked, prices)
+def _complete_returns(tracked: list[tuple[str, str]], prices: DataFrame) -> DataFrame:
+    """Wide returns (``date, c0..``) on the axis dates where every symbol has one."""
+    symbols = [s for s, _ in tracked]
     by_symbol = Window.partitionBy("symbol").orderBy("date")
     carried = F.last("price_usd", ignorenulls=True).over(
         by_symbol.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    rets = matrix.withColumn("_p", carried).withColumn(
-        "asset_return", F.try_divide(F.col("_p"), F.lag("_p").over(by_symbol)) - F.lit(1.0)
+    rets = (
+        _matrix(tracked, prices)
+        .withColumn("_p", carried)
+        .withColumn("asset_return", F.try_divide(F.col("_p"), F.lag("_p").over(by_symbol)) - F.lit(1.0))
     )
-    complete = (
-        rets.groupBy("date")
-        .agg(F.count("asset_return").alias("_n"))
-        .filter(F.col("_n") == F.lit(len(tracked)))
-        .select("date")
-    )
-    return rets.join(complete, "date", "left_semi").select("date", "symbol", "asset_return")
+    wide = _wide(rets, "asset_return", symbols)
+    every = F.lit(True)
+    for i in range(len(symbols)):
+        every = every & F.col(f"c{i}").isNotNull()
+    return wide.filter(every)
+
+
+def _aligned(tracked: list[tuple[str, str]], prices: DataFrame) -> DataFrame:
+    symbols = [s for s, _ in tracked]
+    if not symbols:
+        return _tracked_prices(tracked, prices).select(
+            "date", "symbol", F.lit(None).cast("double").alias("asset_return")
+        ).limit(0)
+    return _long(_complete_returns(tracked, prices), "asset_return", symbols)
 
 
 def price_matrix(watchlist: DataFrame, assets: DataFrame, prices: DataFrame) -> DataFrame:
     """Long date × symbol price table of the tracked assets; absent cells are NULL.
 
     The axis is every date on which some tracked asset has a price.  The
-    cells are filled by a pivot on the bounded symbol list followed by an
-    unpivot, which keeps the empty cells without a cross join.
+    cells are filled by one row per date holding a column per tracked symbol,
+    then turned back into rows, which keeps the empty cells without a cross
+    join.
     """
     return _matrix(tracked_symbols(watchlist, assets, prices), prices)
 
@@ -106,7 +132,8 @@ def aligned_returns(watchlist: DataFrame, assets: DataFrame, prices: DataFrame)
 
     Each symbol's price is carried forward along the axis, so a gap gives a
     0 return; the first axis date, and the dates before the youngest asset's
-    second price, never survive.
+    second price, never survive.  The completeness test is a filter on the
+    one-row-per-date form, with no extra shuffle.
     """
     return _aligned(tracked_symbols(watchlist, assets, prices), prices)
 
@@ -123,18 +150,12 @@ def return_correlation(watchlist: DataFrame, assets: DataFrame, prices: DataFram
     symbols = [s for s, _ in tracked]
     if not symbols:
         return prices.sparkSession.createDataFrame([], "symbol_a string, symbol_b string, correlation double")
-    wide = _aligned(tracked, prices).groupBy("date").pivot("symbol", symbols).agg(F.first("asset_return"))
+    k = len(symbols)
     # The expressions are SQL text: a few hundred pair aggregates parse in one
     # call each instead of dozens of client round trips per matrix cell.
-    name = {s: "`" + s.replace("`", "``") + "`" for s in symbols}
-    k = len(symbols)
-    aggs = [F.expr(f"stddev_samp({name[s]})").alias(f"sd{i}") for i, s in enumerate(symbols)]
-    aggs += [
-        F.expr(f"covar_samp({name[symbols[i]]}, {name[symbols[j]]})").alias(f"cv{i}_{j}")
-        for i in range(k)
-        for j in range(i + 1, k)
-    ]
-    stats = wide.agg(*aggs)
+    aggs = [F.expr(f"stddev_samp(c{i})").alias(f"sd{i}") for i in range(k)]
+    aggs += [F.expr(f"covar_samp(c{i}, c{j})").alias(f"cv{i}_{j}") for i in range(k) for j in range(i + 1, k)]
+    stats = _complete_returns(tracked, prices).agg(*aggs)
 
     def corr(i: int, j: int) -> str:
         if i == j:
