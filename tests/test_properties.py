@@ -69,3 +69,64 @@ def test_reports_do_not_depend_on_partitioning(spark):
         ))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def _brute_metrics(rows):
+    """build_metrics by plain loops: rows are (asset, day, price, volume) of one price table."""
+    out = {}
+    by_asset = {}
+    for a, d, p, v in rows:
+        by_asset.setdefault(a, []).append((d, p, v))
+    for a, series in by_asset.items():
+        series.sort()
+        rets, filled = [], []
+        last_v = None
+        for i, (d, p, v) in enumerate(series):
+            prev = series[i - 1][1] if i else None
+            rets.append(None if prev in (None, 0.0) else (p / prev - 1) * 100)
+            last_v = v if v is not None else last_v
+            filled.append(last_v)
+        for i, (d, p, v) in enumerate(series):
+            if rets[i] is None:
+                continue
+
+            def vol(n):
+                frame = rets[i - n + 1:i + 1] if i + 1 >= n else []
+                if len(frame) < n or any(x is None for x in frame):
+                    return None
+                m = sum(frame) / n
+                return math.sqrt(sum((x - m) ** 2 for x in frame) / (n - 1))
+
+            u, w = (filled[i - 1] if i else None), filled[i]
+            vc = None if i == 0 or u in (None, 0.0) or w is None else (w / u - 1) * 100
+            out[(a, d)] = (rets[i], vol(7), vol(30), vc)
+    return out
+
+
+SERIES = st.lists(
+    st.tuples(
+        st.sampled_from(["a", "b"]),
+        st.integers(0, 60),
+        st.one_of(st.just(0.0), st.floats(0.5, 50, allow_nan=False)),
+        st.one_of(st.none(), st.just(0.0), st.floats(1, 1e6, allow_nan=False)),
+    ),
+    min_size=1,
+    max_size=90,
+    unique_by=lambda r: (r[0], r[1]),
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(SERIES)
+def test_build_metrics_matches_brute_force(spark, rows):
+    day0 = dt.date(2025, 1, 1)
+    df = prices_df(spark, [(a, day0 + dt.timedelta(days=d), p, None, v) for a, d, p, v in rows])
+    want = _brute_metrics(rows)
+    got = {
+        (r["crypto_id"], (r["date"] - day0).days): (r["daily_return"], r["volatility_7d"], r["volatility_30d"], r["volume_change_24h"])
+        for r in build_metrics(df).collect()
+    }
+    assert set(got) == set(want)
+    for key, values in want.items():
+        for g, w in zip(got[key], values):
+            assert (g is None and w is None) or math.isclose(g, w, rel_tol=1e-9, abs_tol=1e-9), (key, got[key], values)
