@@ -100,7 +100,7 @@ def test_combine_batches_extends_the_arrival_order(spark):
     new = out.filter(F.col("seq") > 100).orderBy("seq").collect()
     assert [(r["crypto_id"]) for r in new] == ["d", "d", "c", "c", "b", "b"]
     assert len({r["seq"] for r in new}) == 6
-    assert new[0]["landed_at"] == T0.replace(tzinfo=None) or new[0]["landed_at"].date() == T0.date()
+    assert new[0]["landed_at"] == T0.replace(tzinfo=None) and new[-1]["landed_at"] == later.replace(tzinfo=None)
 
 
 def test_select_watchlist_depth_is_per_id(spark):

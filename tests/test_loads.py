@@ -85,7 +85,9 @@ def test_upsert_coins(spark):
         ("a", "A", "alpha "), ("b", "B", "Beta"), ("k", "K", "Kept"), ("n", "N", "New")
     ]
     kept = merged.filter(F.col("crypto_id") == "k").first()["created_at"]
-    assert kept == T0.replace(tzinfo=None) or kept.date() == T0.date()
+    assert kept == T0.replace(tzinfo=None)
+    changed = merged.filter(F.col("crypto_id") == "a").first()["created_at"]
+    assert changed > T0.replace(tzinfo=None)
     assert _rows(Mg.repeated_snapshot_ids(snaps)) == [("b", 2)]
     assert [r["crypto_id"] for r in Mg.new_coin_ids(coins, snaps).collect()] == ["n"]
 
