@@ -7,7 +7,7 @@ so a load can quarantine the breaking rows instead of aborting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.operators.cleaning import dedupe_prices, latest_quotes, normalize_missing
@@ -148,5 +148,40 @@ def verify_load(assets: DataFrame, prices: DataFrame, metrics: DataFrame | None
 
 __all__ = [
     "constraint_report", "date_coverage", "key_violations", "null_violations",
-    "orphan_rows", "table_counts", "verify_load",
+    "orphan_rows", "price_gaps", "table_counts", "verify_load",
 ]
+
+
+def price_gaps(prices: DataFrame) -> DataFrame:
+    """Missing days per asset in the price table, orphan ids included.
+
+    Returns and rolling windows step over gaps (the previous row, however
+    many days back), so this report shows where that happens: the span
+    from the first to the last stored day, the days quoted, the days
+    missing inside the span and the longest run of missing days.  One
+    window per asset (bounded by the date span), then one aggregate.
+    """
+    by_asset = Window.partitionBy("crypto_id").orderBy("date")
+    gaps = prices.select(
+        "crypto_id",
+        "date",
+        (F.datediff(F.col("date"), F.lag("date").over(by_asset)) - F.lit(1)).alias("_gap"),
+    )
+    return (
+        gaps.groupBy("crypto_id")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count(F.lit(1)).alias("days_quoted"),
+            F.coalesce(F.max("_gap"), F.lit(0)).alias("longest_gap_days"),
+        )
+        .withColumn(
+            "days_missing",
+            (F.datediff(F.col("last_date"), F.col("first_date")) + F.lit(1) - F.col("days_quoted")).cast("bigint"),
+        )
+        .select(
+            "crypto_id", "first_date", "last_date", "days_quoted", "days_missing",
+            F.col("longest_gap_days").cast("int").alias("longest_gap_days"),
+        )
+        .orderBy(F.col("days_missing").desc(), "crypto_id")
+    )

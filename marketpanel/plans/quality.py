@@ -141,3 +141,17 @@ def date_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 DATE_COVERAGE_SQL = f"""WITH {PRICES}
 SELECT min(date) AS min_date, max(date) AS max_date FROM P"""
+
+
+def price_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.price_gaps(prices(landed(spark, folder)))
+
+
+PRICE_GAPS_SQL = f"""WITH {PRICES},
+g AS (SELECT crypto_id, date, date_diff('day', lag(date) OVER (PARTITION BY crypto_id ORDER BY date), date) - 1 AS gap
+      FROM P)
+SELECT crypto_id, min(date) AS first_date, max(date) AS last_date, count(*) AS days_quoted,
+       date_diff('day', min(date), max(date)) + 1 - count(*) AS days_missing,
+       CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_days
+FROM g GROUP BY crypto_id
+ORDER BY days_missing DESC, crypto_id"""

@@ -169,3 +169,15 @@ def test_run_sql_sees_tables_and_views(spark, assets):
     p = prices_df(spark, series("a", [1, 2, 3]))
     out = run_sql(spark, assets, p, build_metrics(p), "SELECT count(*) AS n FROM vw_price_analysis WHERE daily_return IS NOT NULL")
     assert out.first()["n"] == 2
+
+
+def test_price_gaps(spark):
+    from marketpanel.operators.quality import price_gaps
+
+    p = prices_df(
+        spark,
+        [("a", day(0), 1.0, None, None), ("a", day(1), 1.0, None, None), ("a", day(5), 1.0, None, None),
+         ("a", day(7), 1.0, None, None), ("b", day(3), 1.0, None, None)],
+    )
+    got = [tuple(r) for r in price_gaps(p).collect()]
+    assert got == [("a", day(0), day(7), 4, 4, 3), ("b", day(3), day(3), 1, 0, 0)]
