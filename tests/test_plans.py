@@ -47,3 +47,20 @@ def test_latest_day_filter_is_pushed_below_the_dedup(spark, data_dir):
     # the equality on the latest day sits under the aggregate, next to the scan
     agg_at = opt.find("Aggregate [crypto_id")
     assert agg_at >= 0 and "scalar-subquery" in opt[agg_at:]
+
+
+def test_metric_windows_share_one_exchange(spark, data_dir):
+    from marketpanel.operators.cleaning import price_table
+    from marketpanel.operators.metrics import build_metrics
+    from marketpanel.sources.landed import read_landed
+
+    raw = read_landed(spark, f"{data_dir}/sf0.001", "raw_prices")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(build_metrics(price_table(raw)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    by_asset = [line for line in plan.splitlines() if "Exchange hashpartitioning(crypto_id" in line]
+    # one shuffle for the deduplication (asset, day) and one for all the windows (asset)
+    assert len(by_asset) == 2
+    assert sum("hashpartitioning(crypto_id#" in line and ", date#" not in line for line in by_asset) == 1
