@@ -26,6 +26,8 @@ ORDERS = (2, 3, 4)
 SLOTS = 1 << 16
 #: Bytes whose features are computed at once, which bounds memory for any text length.
 SLICE = 1 << 16
+#: Texts scanned together hold about so many bytes, or are one longer text.
+BATCH = 1 << 21
 #: Words that one step of the scan covers in each of the chunks it runs side by side.
 CHUNK = 256
 LETTER = re.compile(r"[^\W\d_]")
@@ -193,7 +195,15 @@ class LanguageTagger:
 
     def label(self, column: pa.Array, with_runs: bool) -> pa.Array:
         """A struct of ``RESULT`` for each text."""
-        texts = column.to_pylist()
+        texts, parts, first, size = column.to_pylist(), [], 0, 0
+        for i, text in enumerate(texts):
+            size += len(text or "")
+            if size > BATCH or i == len(texts) - 1:
+                parts.append(self._label(texts[first : i + 1], with_runs))
+                first, size = i + 1, 0
+        return pa.concat_arrays(parts) if parts else self._label([], with_runs)
+
+    def _label(self, texts: list[str | None], with_runs: bool) -> pa.Array:
         usable = [bool(text and LETTER.search(text)) for text in texts]
         text, found = self.word_probabilities([t.encode() if ok else b"" for t, ok in zip(texts, usable, strict=True)])
         k, n = len(self.languages), np.maximum(np.bincount(text, minlength=len(texts)), 1)

@@ -143,6 +143,9 @@ def near_copy_links(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
         # Two kinds of hub, so that a text that just misses one may still match the other.
         hub = F.when(F.col("sketch") % 2 == 0, F.min("of")).otherwise(F.max("of"))
         hubs = members.groupBy("sketch").agg(hub.alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+        # Stored first: both sides of the join are then plain shuffles, and Spark can split a hot sketch.
+        hubs.write.parquet(f"{folder}/hubs-{number}")
+        hubs = spark.read.parquet(f"{folder}/hubs-{number}")
         members.join(hubs, "sketch").where("of != hub").write.parquet(f"{folder}/rest-{number}")
         rest = spark.read.parquet(f"{folder}/rest-{number}")
         pairs = rest.select("of", "hub").distinct()

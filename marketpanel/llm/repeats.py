@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.llm.hashing import SubstringHashes, text_buffers
 from marketpanel.llm.run_index import long_repeats
+from marketpanel.llm.texts import text_key
 from marketpanel.session import new_run_dir
 
 #: Texts are scanned in pieces of so many strings, so that a position fits the low bits below.
@@ -43,11 +44,6 @@ BLOCKS = "key long, check int, anchor long, block long, begin int, end int"
 SPANS = "key long, check int, begin int, end int"
 
 
-def _key(text: Column) -> list[Column]:
-    """96 bits that stand for a text."""
-    return [F.xxhash64(text).alias("key"), F.hash(text).alias("check")]
-
-
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of each ``width`` neighbouring values."""
     n = len(values)
@@ -170,13 +166,15 @@ def _hash_strings(length: int):
 def repeated_spans(texts: DataFrame, text: str = "text", length: int = 400, shard_bytes: int = 16_000_000) -> DataFrame:
     """Byte ranges ``[begin, end)`` to remove, by text (``key``, ``check``); ranges may overlap."""
     spark = texts.sparkSession
-    keyed = texts.select(*_key(F.col(text)), F.col(text).alias("text"))
+    keyed = texts.select(text_key(F.col(text)).alias("of"), F.col(text).alias("text")).select("of.*", "text")
     folder = new_run_dir(spark, "repeats")
     keyed.mapInArrow(_find_blocks(length), BLOCKS).write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
 
     anchors = blocks.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("block") != F.max("block")).alias("mixed")).where("n > 1")
-    blocks.join(anchors.drop("n"), "anchor").write.parquet(f"{folder}/repeated")
+    # Stored first: both sides of the join are then plain shuffles, and Spark can split a hot anchor.
+    anchors.drop("n").write.parquet(f"{folder}/anchors")
+    blocks.join(spark.read.parquet(f"{folder}/anchors"), "anchor").write.parquet(f"{folder}/repeated")
     repeated = spark.read.parquet(f"{folder}/repeated")
     whole = repeated.where("not mixed").select(*KEY, "begin", "end")
 
@@ -235,7 +233,7 @@ def remove_repeats(texts: DataFrame, text: str = "text", length: int = 400, shar
     bounds = F.concat(F.array(F.lit(0)), F.col("_flat"), F.array(F.octet_length(data)))
     gaps = F.transform(F.sequence(F.lit(0), F.expr("cast(size(_flat) / 2 as int)")), lambda i: F.struct(F.get(bounds, 2 * i).alias("a"), F.get(bounds, 2 * i + 1).alias("b")))
     kept = F.aggregate(gaps, F.lit(b""), lambda done, g: F.concat(done, F.substring(data, g["a"] + 1, g["b"] - g["a"])))
-    joined = texts.withColumn("_text", F.struct(*_key(F.col(text)))).join(merged, "_text", "left")
+    joined = texts.withColumn("_text", text_key(F.col(text))).join(merged, "_text", "left")
     return joined.withColumns({
         "removed": F.when(F.col("_flat").isNull(), none).otherwise(removed),
         "remaining": F.when(F.col("_flat").isNull(), data).otherwise(kept),
