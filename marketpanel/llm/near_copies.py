@@ -3,8 +3,8 @@
 A text's shingles are its runs of five words, each labelled with how often it occurred before.
 For each of ``SKETCHES`` hash functions, the three smallest shingles are taken and kept in text
 order, so texts share a sketch if they share content in the same order.  Texts with a common
-sketch are compared with one of them, the bucket's hub.  Those that do not match it choose a hub
-among themselves in the next round, until a round finds nothing.
+sketch are compared with one of them, the bucket's hub.  Those that do not end up in its group
+choose another hub among themselves in the next round.
 
 Two texts match if the shingles that align in order make up 0.8 or more of all their shingles.
 The alignment looks only at a band of position shifts; no match of that similarity leaves it.
@@ -131,38 +131,35 @@ def _matching(least: float):
     return matching
 
 
-def near_copy_links(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """(of, hub): matching texts, by text key; enough of them to connect each group."""
+def near_copy_roots(texts: DataFrame, similarity: float = 0.8, rounds: int = 2) -> DataFrame:
+    """(node, root): the texts, by text key, that have a near copy, and the group they belong to."""
     spark = texts.sparkSession
     folder = new_run_dir(spark, "near-copies")
+    stored = lambda name, table: table.write.parquet(f"{folder}/{name}") or spark.read.parquet(f"{folder}/{name}")
     keyed = texts.select(text_key(F.col("text")).alias("of"), "text").where("text is not null")
-    keyed.mapInArrow(_sketch_rows, "of struct<key: long, check: int>, sketch long").distinct().write.parquet(f"{folder}/members-0")
-    members = spark.read.parquet(f"{folder}/members-0")
-    links, number = None, 0
-    while True:
+    members = stored("members-0", keyed.mapInArrow(_sketch_rows, "of struct<key: long, check: int>, sketch long").distinct())
+    links = None
+    for number in range(rounds):
         # Two kinds of hub, so that a text that just misses one may still match the other.
         hub = F.when(F.col("sketch") % 2 == 0, F.min("of")).otherwise(F.max("of"))
-        hubs = members.groupBy("sketch").agg(hub.alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
         # Stored first: both sides of the join are then plain shuffles, and Spark can split a hot sketch.
-        hubs.write.parquet(f"{folder}/hubs-{number}")
-        hubs = spark.read.parquet(f"{folder}/hubs-{number}")
-        members.join(hubs, "sketch").where("of != hub").write.parquet(f"{folder}/rest-{number}")
-        rest = spark.read.parquet(f"{folder}/rest-{number}")
-        pairs = rest.select("of", "hub").distinct()
+        hubs = stored(f"hubs-{number}", members.groupBy("sketch").agg(hub.alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"))
+        rest = stored(f"rest-{number}", members.join(hubs, "sketch").where("of != hub"))
+        pairs = stored(f"pairs-{number}", rest.select("of", "hub").distinct())
         needed = pairs.select("of").unionByName(pairs.select(F.col("hub").alias("of"))).distinct()
-        keyed.dropDuplicates(["of"]).join(needed, "of").write.parquet(f"{folder}/texts-{number}")
-        found = spark.read.parquet(f"{folder}/texts-{number}")
+        found = stored(f"texts-{number}", keyed.dropDuplicates(["of"]).join(needed, "of"))
         both = pairs.join(found, "of").join(found.select(F.col("of").alias("hub"), F.col("text").alias("hub_text")), "hub")
         both = both.select("of", "hub", "text", "hub_text")
-        both.mapInArrow(_matching(similarity), "of struct<key: long, check: int>, hub struct<key: long, check: int>").write.parquet(f"{folder}/links-{number}")
-        new = spark.read.parquet(f"{folder}/links-{number}")
+        new = stored(f"links-{number}", both.mapInArrow(_matching(similarity), "of struct<key: long, check: int>, hub struct<key: long, check: int>"))
         links = new if links is None else links.unionByName(new)
-        if new.isEmpty():
-            return links
-        # A text that matched no hub of a bucket meets the others that did not.
-        number += 1
-        rest.join(new, ["of", "hub"], "left_anti").select("of", "sketch").write.parquet(f"{folder}/members-{number}")
-        members = spark.read.parquet(f"{folder}/members-{number}")
+        roots = stored(f"roots-{number}", connected_components(links))
+        if number == rounds - 1:
+            return roots
+        # Texts that are not in their hub's group by now meet again without it.
+        group = roots.select(F.col("node").alias("of"), "root")
+        hub_group = roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root"))
+        apart = pairs.join(group, "of", "left").join(hub_group, "hub", "left").where("root is null or hub_root is null or root != hub_root")
+        members = stored(f"members-{number + 1}", rest.join(apart.select("of", "hub"), ["of", "hub"]).select("of", "sketch"))
 
 
 def near_copy_groups(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -172,8 +169,7 @@ def near_copy_groups(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
     null texts are one group.  ``group_key`` names the group; ``group_id`` is its smallest doc_id,
     null only if all of them are.
     """
-    links = near_copy_links(texts, similarity)
-    roots = connected_components(links).select(F.col("node").alias("_of"), F.col("root").alias("_root"))
+    roots = near_copy_roots(texts, similarity).select(F.col("node").alias("_of"), F.col("root").alias("_root"))
     keyed = texts.withColumn("_of", text_key(F.col("text"))).join(roots, "_of", "left").withColumn("_of", F.coalesce("_root", "_of")).drop("_root")
     ids = keyed.groupBy("_of").agg(F.min("doc_id").alias("group_id"))
     named = keyed.drop("group_id", "group_key").join(ids, "_of")
