@@ -63,7 +63,7 @@ def remove_common_lines(
     less than ``least_left`` of them.  ``remaining``: the other lines, joined by line feeds.
     A null text stays null and counts as depleted; null hosts form one host.
     """
-    spark = texts.sparkSession
+    spark, texts = texts.sparkSession, texts.drop("removed_words", "removed_lines", "depleted", "remaining")
     name = F.coalesce(F.col(host).cast("string"), F.lit(""))
     key = F.struct(F.xxhash64(name, text).alias("key"), F.hash(name, text).alias("check"))
     plain = F.lower(F.btrim(F.regexp_replace(F.regexp_replace("line", "[0-9]", "0"), SPACE, " "), F.lit(" ")))

@@ -66,7 +66,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _sums(weights: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
-    sizes = np.array([len(x) for x in rows])
+    sizes = np.array([len(x) for x in rows], int)
     at = np.repeat(np.arange(len(rows)), sizes)
     return np.bincount(at, weights[np.concatenate([*rows, np.zeros(0, np.int32)])], len(rows))
 

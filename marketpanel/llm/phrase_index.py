@@ -101,8 +101,8 @@ def find_items(texts: DataFrame, items: DataFrame, window: int = 13, rarest: int
     near = close.where(F.col("close") >= F.least(F.lit(3), "terms")).groupBy("of").agg(F.array_sort(F.collect_set("item_id")).alias("near_items"))
 
     none = F.expr("cast(array() as array<string>)")
-    joined = texts.drop("hits", "items", "near_items", "n_words").withColumns({"of": text_key(F.col("text")), "n_words": F.size(ascii_words(F.col("text")))})
-    return joined.join(exact, "of", "left").join(near, "of", "left").drop("of").withColumns({
+    joined = texts.drop("hits", "items", "near_items", "n_words").withColumns({"_of": text_key(F.col("text")), "n_words": F.size(ascii_words(F.col("text")))})
+    return joined.join(exact.withColumnRenamed("of", "_of"), "_of", "left").join(near.withColumnRenamed("of", "_of"), "_of", "left").drop("_of").withColumns({
         "hits": F.coalesce("hits", F.expr(f"cast(array() as {RANGES})")),
         "items": F.coalesce("items", none),
         "near_items": F.coalesce("near_items", none),

@@ -243,5 +243,5 @@ def encode_texts(texts: DataFrame, model: Pieces, chunk: int = CHUNK) -> DataFra
     short = texts.where(~is_long).withColumn("_found", F.arrow_udf(encode, RESULT)("text"))
     short = short.withColumns({"ids": F.col("_found.ids"), "exact": F.col("_found.exact")}).drop("_found")
     long = texts.where(is_long)
-    joined = long.withColumn("of", text_key(F.col("text"))).join(_encode_long(long, parts, model.longest, chunk), "of").drop("of")
+    joined = long.withColumn("_of", text_key(F.col("text"))).join(_encode_long(long, parts, model.longest, chunk).withColumnRenamed("of", "_of"), "_of").drop("_of")
     return short.unionByName(joined.withColumn("exact", F.arrow_udf(exact, "boolean")("ids", "text")))
