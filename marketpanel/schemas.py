@@ -108,9 +108,9 @@ ASSET_PAYLOAD_JSON = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("market_cap_rank", T.IntegerType()),
     T.StructField("market_data", T.StructType([
-        T.StructField("current_price", T.MapType(T.StringType(), T.DoubleType())),
-        T.StructField("market_cap", T.MapType(T.StringType(), T.DoubleType())),
-        T.StructField("total_volume", T.MapType(T.StringType(), T.DoubleType())),
+        T.StructField("current_price", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("market_cap", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("total_volume", T.MapType(T.StringType(), T.StringType())),
     ])),
 ])
 

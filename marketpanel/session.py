@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,18 +20,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs keep their stored tables, commit logs and streaming checkpoints under
-    this folder so that any executor (and a restarted driver) sees them.  A
-    session in local mode without the setting gets a fresh folder of its own
-    (there, the local disk is shared by all tasks); on a cluster the setting
-    is required.
+    this folder so that any executor (and a restarted driver) sees them.  It
+    must be set when the session starts; without it a job that stores tables
+    raises an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
-        path = tempfile.mkdtemp(prefix="marketpanel-")
-        spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
+        raise RuntimeError("start the session with spark.checkpoint.dir set to a folder that the driver and all executors share")
     return path.rstrip("/")
 
 

@@ -9,8 +9,6 @@ unchanged.  Reads always pass an explicit schema.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +22,9 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "quoteAll": "false",
     "escape": '"',
+    # Empty text stays apart from NULL, and a line break inside a name stays in its field.
+    "nullValue": "\\N",
+    "multiLine": "true",
 }
 
 HISTORY_COLUMNS = ("crypto_id", "date", "price", "market_cap", "volume", "seq")
@@ -69,8 +70,22 @@ def read_assets(spark: SparkSession, path: str) -> DataFrame:
 
     No trimming, case change or deduplication; repeated ids stay.
     """
-    return read_csv(spark, path, schemas.COIN_SNAPSHOTS).select(
-        F.col("id").alias("crypto_id"), "symbol", "name"
+    return asset_columns(read_csv(spark, path, schemas.COIN_SNAPSHOTS))
+
+
+def asset_columns(snapshots: DataFrame) -> DataFrame:
+    return snapshots.select(F.col("id").alias("crypto_id"), "symbol", "name")
+
+
+def price_columns(history: DataFrame) -> DataFrame:
+    """Landed history rows in the stored column names, with the arrival order; NaN stays."""
+    return history.select(
+        "crypto_id",
+        "date",
+        F.col("price").alias("price_usd"),
+        "market_cap",
+        F.col("volume").alias("total_volume"),
+        "seq",
     )
 
 
@@ -102,14 +117,7 @@ def read_prices(spark: SparkSession, path: str, arrival: str = "column") -> Data
         )
     else:
         raise ValueError(f"arrival must be 'column' or 'file', not {arrival!r}")
-    return df.select(
-        "crypto_id",
-        "date",
-        F.col("price").alias("price_usd"),
-        "market_cap",
-        F.col("volume").alias("total_volume"),
-        "seq",
-    )
+    return price_columns(df)
 
 
 def write_table(df: DataFrame, path: str, sort_by=("date", "crypto_id")) -> None:
@@ -144,9 +152,3 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
 def write_manifest(manifest: DataFrame, path: str) -> None:
     """Write the one-row run manifest as a single JSON object."""
     manifest.coalesce(1).write.mode("overwrite").json(path)
-
-
-def manifest_dict(manifest: DataFrame) -> dict:
-    """The one-row manifest as a Python dict (for logging)."""
-    row = manifest.first()
-    return json.loads(json.dumps(row.asDict(recursive=True), default=str)) if row else {}

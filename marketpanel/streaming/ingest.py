@@ -31,14 +31,17 @@ def landed_day(ts: Column | str = "landed_at") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def pending_batches(raw: DataFrame, store: PriceStore) -> list[dt.date]:
-    """Arrival days of ``raw`` not yet applied to ``store``, ascending.
+def pending_batches(raw: DataFrame, store: PriceStore) -> dict[dt.date, str]:
+    """Arrival days of ``raw`` to apply to ``store``, ascending, each with its content.
 
-    The list is bounded by the span of landing days, so it is collected.
+    A day is applied again if its rows have changed since its commit, so rows
+    that land later on a day already loaded are not lost.  The result is
+    bounded by the span of landing days, so it is collected.
     """
-    days = sorted(r["d"] for r in raw.select(landed_day().alias("d")).distinct().collect())
-    done = store.committed()
-    return [d for d in days if d.isoformat() not in done]
+    rows = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*schemas.RAW_PRICES.names))))
+    days = sorted(tuple(r) for r in raw.groupBy(landed_day().alias("d")).agg(rows).collect())
+    done = store.commits()
+    return {d: content for d, content in days if (d.isoformat(), content) not in done}
 
 
 def incremental_price_load(raw: DataFrame, store: PriceStore, batches_per_commit: int = 1) -> PriceStore:
@@ -50,7 +53,8 @@ def incremental_price_load(raw: DataFrame, store: PriceStore, batches_per_commit
     applying the days one by one; only the intermediate states between the
     grouped days are not materialised.  With 1, every day is its own commit.
     """
-    pending = pending_batches(raw, store)
+    contents = pending_batches(raw, store)
+    pending = list(contents)
     for start in range(0, len(pending), max(1, batches_per_commit)):
         group = pending[start:start + max(1, batches_per_commit)]
         lo = dt.datetime.combine(group[0], dt.time(), dt.timezone.utc)
@@ -60,7 +64,7 @@ def incremental_price_load(raw: DataFrame, store: PriceStore, batches_per_commit
         batch = raw.filter(
             (F.col("landed_at") >= F.lit(lo)) & (F.col("landed_at") < F.lit(hi)) & landed_day().isin(group)
         )
-        store.apply(batch, [d.isoformat() for d in group])
+        store.apply(batch, {d.isoformat(): contents[d] for d in group})
     return store
 
 

@@ -103,10 +103,14 @@ class PriceStore:
             .select(*METRIC_COLUMNS)
         )
 
-    def committed(self) -> set:
+    def commits(self) -> set:
+        """(batch id, content) of every commit; content tells which rows the batch had then."""
         if not self._exists(self.commits_path):
             return set()
-        return {r["batch_id"] for r in self.spark.read.schema("batch_id string").parquet(self.commits_path).collect()}
+        return {tuple(r) for r in self.spark.read.schema("batch_id string, content string").parquet(self.commits_path).collect()}
+
+    def committed(self) -> set:
+        return {batch_id for batch_id, _ in self.commits()}
 
     # ------------------------------------------------------------ writes
 
@@ -171,8 +175,9 @@ class PriceStore:
         )
 
     def commit(self, batch_ids) -> None:
-        ids = [batch_ids] if isinstance(batch_ids, str) else list(batch_ids)
-        self.spark.createDataFrame([(str(b),) for b in ids], "batch_id string").write.mode("append").parquet(
+        """Record a batch id, or several as a dict of id and content."""
+        contents = {batch_ids: None} if isinstance(batch_ids, str) else dict(batch_ids)
+        self.spark.createDataFrame(list(contents.items()), "batch_id string, content string").write.mode("append").parquet(
             self.commits_path
         )
 

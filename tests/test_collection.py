@@ -163,3 +163,23 @@ def test_history_without_seq_takes_the_file_order(spark, scratch):
     assert len({r["seq"] for r in rows}) == 4
     latest = {(r["crypto_id"], r["date"]): r["price_usd"] for r in rows}
     assert latest[("a", dt.date(2025, 1, 1))] == 3.0
+
+
+def test_only_dollar_amounts_are_read_and_objects_stand_alone(spark):
+    # made-up responses: another currency that is no number, and text after the object
+    amounts = {"current_price": {"usd": 1.5, "eur": "n/a"}, "market_cap": {"usd": 2e9, "eur": {}}, "total_volume": {"usd": "?"}}
+    payloads = [_asset(market_data=amounts), _asset() + " tail", _asset() + _asset(), f" {_asset()} "]
+    assets = spark.createDataFrame([(i, "x", T0, 200, p) for i, p in enumerate(payloads)], schemas.COIN_PAYLOADS)
+    charts = spark.createDataFrame([(i, "x", T0, 200, 90, p) for i, p in enumerate([_chart() + " tail", _chart() + _chart(), _chart()])], schemas.CHART_PAYLOADS)
+    parsed = {r["payload_id"]: (r["current_price"], r["market_cap"], r["total_volume"]) for r in Pl.parse_asset_payloads(assets).collect()}
+    assert parsed == {0: (1.5, 2e9, None), 3: (1.5, 1e9, None)}
+    assert {r["payload_id"] for r in Pl.parse_chart_payloads(charts).collect()} == {2}
+    rejected = {(r["kind"], r["payload_id"], r["reason"]) for r in Pl.rejected_payloads(assets, charts).collect()}
+    assert rejected == {("asset", 1, "malformed"), ("asset", 2, "malformed"), ("chart", 0, "malformed"), ("chart", 1, "malformed")}
+
+
+def test_names_survive_csv(spark, scratch):
+    names = ["", " two\nlines ", 'a "quote", comma', "\\N-like", None]
+    rows = [(str(i), "S", name, None, None, None, None) for i, name in enumerate(names)]
+    files.write_csv(spark.createDataFrame(rows, schemas.COIN_SNAPSHOTS), f"{scratch}/snapshots")
+    assert {r["crypto_id"]: r["name"] for r in files.read_assets(spark, f"{scratch}/snapshots").collect()} == {str(i): n for i, n in enumerate(names)}

@@ -10,8 +10,9 @@ from marketpanel.operators import cleaning as Cl
 from marketpanel.operators import merge as Mg
 from marketpanel.operators.metrics import build_metrics
 from marketpanel.plans.load import load_tables
+from marketpanel.session import shared_dir
 from marketpanel.sources.landed import read_landed
-from marketpanel.streaming.ingest import incremental_price_load, landed_day, stream_prices
+from marketpanel.streaming.ingest import incremental_price_load, landed_day, pending_batches, stream_prices
 from marketpanel.streaming.store import PriceStore
 from tests.helpers import day, raw_df
 
@@ -122,6 +123,26 @@ def test_incremental_load_per_day_equals_batch_and_resumes(spark, scratch):
     assert _rows(store.prices()) == _rows(want)
 
 
+def test_rows_that_land_later_on_a_loaded_day_are_applied(spark, scratch):
+    morning, noon = (dt.datetime(2025, 1, 3, h, tzinfo=dt.timezone.utc) for h in (8, 12))
+    first = [("a", day(0), 1.0, None, None, morning, 1)]
+    later = [("a", day(0), 2.0, None, None, noon, 2), ("b", day(0), 5.0, None, None, noon, 3)]
+    store = PriceStore(spark, scratch, buckets=4)
+    incremental_price_load(raw_df(spark, first), store)
+    incremental_price_load(raw_df(spark, first + later), store)
+    assert {r["crypto_id"]: r["price_usd"] for r in store.prices().collect()} == {"a": 2.0, "b": 5.0}
+    assert not pending_batches(raw_df(spark, first + later), store)
+
+
+def test_storing_without_a_shared_folder_is_an_error():
+    class Unset:  # a session in which the setting is missing
+        conf = type("Conf", (), {"get": staticmethod(lambda key, default: default)})
+        sparkContext = type("Context", (), {"getCheckpointDir": staticmethod(lambda: None)})
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(Unset)
+
+
 def test_metrics_are_current_after_each_batch(spark, scratch):
     raw = _late_raw(spark)
     store = PriceStore(spark, scratch, buckets=4)
