@@ -21,6 +21,7 @@ from marketpanel.llm.hashing import SubstringHashes, text_buffers
 
 SLOTS = 1 << 18
 META_SLOTS = 1 << 14
+VIEWS = "struct<words: array<int>, metadata: array<int>>"
 RESULT = "struct<text_score: double, metadata_score: double, score: double>"
 _FOLD = np.full(256, 32, np.uint8)
 _FOLD[128:] = np.arange(128, 256)
@@ -61,6 +62,11 @@ def both_views(text: pa.Array, source: pa.Array, lang: pa.Array) -> tuple[list[n
     return [word_slots(x) for x in rows], [metadata_slots(*x) for x in zip(rows, source.to_pylist(), lang.to_pylist(), strict=True)]
 
 
+def _view_rows(text: pa.Array, source: pa.Array, lang: pa.Array) -> pa.Array:
+    slots = pa.list_(pa.int32())
+    return pa.StructArray.from_arrays([pa.array(view, slots) for view in both_views(text, source, lang)], ["words", "metadata"])
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -134,19 +140,22 @@ def _sample(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_000)) < int(share * 1e6) + 1)
 
 
-def co_train(texts: DataFrame, good: Column, labelled: int = 12_000, unlabelled: int = 12_000, rounds: int = 3, each: float = 0.05, characters: int = 20_000) -> CoTrained:
+def co_train(texts: DataFrame, good: Column, labelled: int = 12_000, unlabelled: int = 12_000, rounds: int = 3, each: float = 0.05) -> CoTrained:
     """Learns from ``texts`` (text, source, lang) where ``good`` is true or false; null is unlabelled.
 
-    ``labelled`` and ``unlabelled`` bound the two samples, ``characters`` what is used of a sampled
-    text.  In each round a view passes on the ``each`` share of unlabelled texts it is surest of,
-    in the proportion of good and bad among the labels.  Without any label, all scores are 0.5.
+    ``labelled`` and ``unlabelled`` bound the two samples.  Whole texts are turned into slots where
+    they lie; only the slots, at most ``SLOTS`` for a text of any length, are gathered.  In each
+    round a view passes on the ``each`` share of unlabelled texts it is surest of, in the proportion
+    of good and bad among the labels.  Without any label, all scores are 0.5.
     """
-    rows = texts.where("text is not null").select(F.substring("text", 1, characters).alias("text"), F.col("source").cast("string"), F.col("lang").cast("string"), good.alias("good"))
+    rows = texts.where("text is not null").select("text", F.col("source").cast("string"), F.col("lang").cast("string"), good.alias("good"))
     drawn = [_sample(rows.where("good is not null"), labelled), _sample(rows.where("good is null"), unlabelled)]
-    found = drawn[0].unionByName(drawn[1]).toArrow().combine_chunks().sort_by([("text", "ascending")])
+    views = F.arrow_udf(_view_rows, VIEWS)("text", "source", "lang")
+    drawn = drawn[0].unionByName(drawn[1]).select(F.xxhash64("text").alias("key"), "good", views.alias("views"))
+    found = drawn.select("key", "good", "views.*").toArrow().combine_chunks().sort_by([("key", "ascending"), ("good", "ascending")])
     if not len(found) or found["good"].null_count == len(found):
         return CoTrained((np.zeros(SLOTS), 0.0), (np.zeros(META_SLOTS), 0.0), np.zeros(2), np.zeros(2), np.zeros(4))
-    words, metadata = both_views(*(found[name].combine_chunks() for name in ("text", "source", "lang")))
+    words, metadata = ([row.values.to_numpy() for row in found[name]] for name in ("words", "metadata"))
     label = np.array([np.nan if x is None else float(x) for x in found["good"].to_pylist()])
     pick = lambda view, at: [view[i] for i in at]
     known, pool = np.flatnonzero(~np.isnan(label)), np.flatnonzero(np.isnan(label))
