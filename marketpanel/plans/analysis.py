@@ -15,7 +15,7 @@ from marketpanel.operators import analytics as A
 from marketpanel.operators import correlation as C
 from marketpanel.operators import reports as R
 from marketpanel.operators.cleaning import price_table
-from marketpanel.plans.inputs import landed, metrics, prices, replay_day
+from marketpanel.plans.inputs import landed, metrics, prices, recent_prices, replay_day
 from marketpanel.plans.sql_common import LATEST, METRICS, PRICES, r
 
 JOINED = "P JOIN coins c USING (crypto_id)"
@@ -66,7 +66,7 @@ ORDER BY performance_{days}d_pct DESC NULLS LAST, c.symbol, c.name{lim}"""
 
 def top_performers(spark: SparkSession, folder: str, days: int = 30, limit: int | None = 10) -> DataFrame:
     t = landed(spark, folder)
-    return A.top_performers(t.coins, prices(t), days=days, limit=limit)
+    return A.top_performers(t.coins, recent_prices(t, days), days=days, limit=limit)
 
 
 TOP_PERFORMERS_SQL = _performers_sql(30, 10)
@@ -101,7 +101,7 @@ ORDER BY avg_volatility_30d DESC NULLS LAST, symbol, name"""
 
 def volume_profile(spark: SparkSession, folder: str, as_of=None, days: int = 30, limit: int = 15) -> DataFrame:
     t = landed(spark, folder)
-    p = prices(t)
+    p = recent_prices(t, days) if as_of is None else prices(t)
     return A.volume_profile(t.coins, p, as_of=replay_day(p, as_of), days=days, limit=limit)
 
 
@@ -119,7 +119,7 @@ LIMIT 15"""
 
 def market_dominance(spark: SparkSession, folder: str) -> DataFrame:
     t = landed(spark, folder)
-    return A.market_dominance(t.coins, prices(t))
+    return A.market_dominance(t.coins, recent_prices(t))
 
 
 _SHARES = f"""rows_at_l AS (SELECT c.symbol, c.name, P.* FROM {JOINED} WHERE {AT_L}),
@@ -154,7 +154,7 @@ ORDER BY avg_daily_return_pct DESC NULLS LAST, symbol"""
 
 def weekly_trends(spark: SparkSession, folder: str, as_of=None, days: int = 60) -> DataFrame:
     t = landed(spark, folder)
-    p = prices(t)
+    p = recent_prices(t, days) if as_of is None else prices(t)
     return A.weekly_trends(t.coins, p, as_of=replay_day(p, as_of), days=days)
 
 
@@ -194,7 +194,7 @@ ORDER BY risk_return_ratio DESC NULLS LAST, symbol, name"""
 
 def trend_signal(spark: SparkSession, folder: str, as_of=None, short: int = 7, long: int = 30) -> DataFrame:
     t = landed(spark, folder)
-    p = prices(t)
+    p = recent_prices(t, max(short, long)) if as_of is None else prices(t)
     return A.trend_signal(t.coins, p, as_of=replay_day(p, as_of), short=short, long=long)
 
 
@@ -217,7 +217,7 @@ ORDER BY c.symbol, c.name, crypto_id"""
 
 def market_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     t = landed(spark, folder)
-    return A.market_snapshot(t.coins, prices(t))
+    return A.market_snapshot(t.coins, recent_prices(t))
 
 
 MARKET_SNAPSHOT_SQL = f"""WITH {PRICES}
@@ -232,7 +232,7 @@ GROUP BY P.date"""
 
 def top_movers(spark: SparkSession, folder: str) -> DataFrame:
     t = landed(spark, folder)
-    return A.top_movers(t.coins, prices(t))
+    return A.top_movers(t.coins, recent_prices(t, 1))
 
 
 TOP_MOVERS_SQL = f"""WITH {PRICES},
@@ -252,7 +252,7 @@ ORDER BY change_24h_pct DESC NULLS LAST, symbol, name"""
 
 def top_market_cap(spark: SparkSession, folder: str, limit: int = 5) -> DataFrame:
     t = landed(spark, folder)
-    return R.top_market_cap(t.coins, prices(t), limit=limit)
+    return R.top_market_cap(t.coins, recent_prices(t), limit=limit)
 
 
 TOP_MARKET_CAP_SQL = f"""WITH {PRICES}
@@ -276,7 +276,7 @@ ORDER BY avg_volatility DESC NULLS LAST, symbol, name"""
 
 def performance_summary(spark: SparkSession, folder: str, limit: int = 5) -> DataFrame:
     t = landed(spark, folder)
-    return R.performance_summary(t.coins, prices(t), limit=limit)
+    return R.performance_summary(t.coins, recent_prices(t, 30), limit=limit)
 
 
 PERFORMANCE_SUMMARY_SQL = f"""SELECT symbol, name, performance_30d_pct AS perf_30d, current_price AS prix_actuel
@@ -299,7 +299,7 @@ LIMIT 5"""
 
 def dominance_summary(spark: SparkSession, folder: str, limit: int = 5) -> DataFrame:
     t = landed(spark, folder)
-    return R.dominance_summary(t.coins, prices(t), limit=limit)
+    return R.dominance_summary(t.coins, recent_prices(t), limit=limit)
 
 
 DOMINANCE_SUMMARY_SQL = f"""SELECT symbol, market_cap_billions AS cap_milliards, dominance_pct
@@ -309,7 +309,7 @@ LIMIT 5"""
 
 def dominance_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     t = landed(spark, folder)
-    return R.dominance_breakdown(t.coins, prices(t))
+    return R.dominance_breakdown(t.coins, recent_prices(t))
 
 
 DOMINANCE_BREAKDOWN_SQL = f"""WITH {PRICES},
@@ -326,7 +326,7 @@ ORDER BY market_cap DESC, symbol, name"""
 
 def performance_comparison(spark: SparkSession, folder: str) -> DataFrame:
     t = landed(spark, folder)
-    return R.performance_comparison(t.coins, prices(t))
+    return R.performance_comparison(t.coins, recent_prices(t, 30))
 
 
 PERFORMANCE_COMPARISON_SQL = f"""SELECT symbol, performance_30d_pct AS performance_30d,

@@ -74,22 +74,21 @@ def stream_prices(
     store: PriceStore,
     checkpoint: str,
     path_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 200,
     processing_time: str | None = None,
 ):
     """Stream landed history files from ``source`` into ``store``.
 
     By default an available-now trigger processes everything that landed
-    since the last checkpoint, then stops, and the store is returned.  With
+    since the last checkpoint, in batches of ``max_files_per_trigger`` files,
+    then stops, and the store is returned.  With
     ``processing_time`` (such as ``"10 minutes"``) the query keeps running and
     the started ``StreamingQuery`` is returned instead.
     """
     reader = spark.readStream.schema(schemas.RAW_PRICES)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         store.apply(batch, f"epoch-{epoch}")

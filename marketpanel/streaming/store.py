@@ -2,28 +2,20 @@
 
 Layout under the store folder:
 
-* ``winners/``  the winning landed row of every asset-day seen so far,
-  partitioned by calendar ``month`` of the date.  NULL-price winners are kept here (they are the
-  quarantine), so a later-arriving row with a smaller ``seq`` can never
-  resurrect a day that a newer NULL quote removed.
+* ``winners/``  the winning landed rows of every batch, partitioned by calendar ``month`` of the
+  date.  The winner of an asset-day is its row with the largest ``seq``, picked on read.
+  NULL-price winners are kept here (they are the quarantine), so a later-arriving row with a
+  smaller ``seq`` can never resurrect a day that a newer NULL quote removed.
 * ``metrics/``  the metrics table, partitioned by an asset bucket
   ``pmod(xxhash64(crypto_id), buckets)``.
 * ``commits/``  the batch ids applied so far, appended after each batch.
 
-A batch upsert rewrites only the month partitions the batch touches
-(dynamic partition overwrite): the existing winners of those months and the
-batch's own winners are merged by ``max_by(..., seq)``.  Corrections land
-within about two months of their date, so a daily batch touches the two or
-three latest months; day partitions would be rewritten in about the same
-volume, in thirty times as many files.  The metrics of
-a touched asset depend on its whole history (returns use the previous row,
-volatility the last 30, volume the last non-NULL value), so the buckets of
-touched assets are recomputed from the price table and rewritten; the
-others are left as they are.
-
-Every step is idempotent (the merge keeps the larger ``seq``, and
-rewritten partitions are recomputed from stored data), so replaying a batch
-after a failure gives the same tables.
+A batch only ever adds files, so stored rows are never at risk: a stop in the middle of a write
+leaves at most some rows of the batch behind, and the replay adds them again, which changes
+nothing.  The metrics of a touched asset depend on its whole history (returns use the previous
+row, volatility the last 30, volume the last non-NULL value), so the buckets of touched assets are
+recomputed from the price table and rewritten; the others are left as they are.  A batch is
+recorded last, so metrics that a stop left half written are rewritten by its replay.
 """
 
 from __future__ import annotations
@@ -37,8 +29,6 @@ from marketpanel import schemas
 from marketpanel.operators.cleaning import RAW_COLUMNS, dedupe_prices, latest_quotes, to_price_table
 from marketpanel.operators.metrics import METRIC_COLUMNS, build_metrics
 
-_WINNER_COLUMNS = [c for c in RAW_COLUMNS]
-
 
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64("crypto_id"), F.lit(buckets)).cast("int")
@@ -83,7 +73,7 @@ class PriceStore:
     def winners(self) -> DataFrame:
         if not self._exists(self.winners_path):
             return self.spark.createDataFrame([], schemas.RAW_PRICES)
-        return self.spark.read.schema(_STORED_WINNERS).parquet(self.winners_path).select(*_WINNER_COLUMNS)
+        return dedupe_prices(self.spark.read.schema(_STORED_WINNERS).parquet(self.winners_path).select(*RAW_COLUMNS))
 
     def prices(self) -> DataFrame:
         """The stored price table: winners with a price."""
@@ -114,50 +104,21 @@ class PriceStore:
 
     # ------------------------------------------------------------ writes
 
-    def _overwrite_partitions(self, df: DataFrame, path: str, column: str) -> None:
-        # No repartition by the partition column: that would give one task a
-        # whole month.  Every task writes its share of each touched partition,
-        # and the partitions a write touches are replaced as a whole.
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-            .parquet(path)
-        )
-
     def upsert(self, batch: DataFrame) -> list:
-        """Merge landed rows into the winners; returns the touched asset ids' buckets."""
-        # The batch's winners feed both the touched-partition list and the
-        # merge; they are kept (memory, then disk) for the two uses.  A lost
-        # executor only means recomputing them from the batch.
-        incoming = latest_quotes(batch.select(*RAW_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+        """Add a batch's winners; returns the buckets of the assets it touches."""
+        # Kept (memory, then disk) for two uses.  A lost executor only means
+        # recomputing them from the batch.
+        incoming = latest_quotes(batch.select(*RAW_COLUMNS)).withColumn("month", _month()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return self._merge(incoming)
+            # Bounded by the bucket count, whatever the number of rows.
+            buckets = sorted(r[0] for r in incoming.select(_bucket(self.buckets)).distinct().collect())
+            if buckets:
+                # Few files a month, while Spark splits a month too large for one task.
+                incoming.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(self.winners_path)
+            return buckets
         finally:
             incoming.unpersist()
 
-    def _merge(self, incoming: DataFrame) -> list:
-        touched = incoming.groupBy(_month().alias("month"), _bucket(self.buckets).alias("bucket")).count().collect()
-        if not touched:
-            return []
-        # The touched months and buckets are bounded by the date span and the
-        # bucket count, whatever the number of rows.
-        months = sorted({r["month"] for r in touched})
-        buckets = sorted({r["bucket"] for r in touched})
-        merged = incoming
-        if self._exists(self.winners_path):
-            old = (
-                self.spark.read.schema(_STORED_WINNERS)
-                .parquet(self.winners_path)
-                .filter(F.col("month").isin(months))
-                .select(*_WINNER_COLUMNS)
-            )
-            merged = dedupe_prices(old.unionByName(incoming))
-        self._overwrite_partitions(
-            merged.select(*_WINNER_COLUMNS).withColumn("month", _month()), self.winners_path, "month"
-        )
-        return buckets
-
     def refresh_metrics(self, buckets: list) -> None:
         """Recompute and rewrite the metrics of every asset in ``buckets``."""
         if not buckets:
@@ -170,9 +131,8 @@ class PriceStore:
         markers = self.spark.createDataFrame([(b,) for b in buckets], "bucket int")
         for name, dtype in [(f.name, f.dataType) for f in schemas.METRICS.fields]:
             markers = markers.withColumn(name, F.lit(None).cast(dtype))
-        self._overwrite_partitions(
-            fresh.unionByName(markers.select(*fresh.columns)), self.metrics_path, "bucket"
-        )
+        fresh = fresh.unionByName(markers.select(*fresh.columns)).hint("rebalance", "bucket")
+        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.metrics_path)
 
     def commit(self, batch_ids) -> None:
         """Record a batch id, or several as a dict of id and content."""

@@ -9,6 +9,7 @@ from marketpanel import schemas
 from marketpanel.operators import cleaning as Cl
 from marketpanel.operators import merge as Mg
 from marketpanel.operators.metrics import build_metrics
+from marketpanel.plans.inputs import latest_stored_day
 from marketpanel.plans.load import load_tables
 from marketpanel.session import shared_dir
 from marketpanel.sources.landed import read_landed
@@ -134,6 +135,37 @@ def test_rows_that_land_later_on_a_loaded_day_are_applied(spark, scratch):
     assert not pending_batches(raw_df(spark, first + later), store)
 
 
+def test_a_load_that_stops_inside_a_batch_is_completed_by_its_replay(spark, scratch, monkeypatch):
+    raw, store = _late_raw(spark), PriceStore(spark, scratch, buckets=4)
+    incremental_price_load(raw.filter(landed_day() <= day(0)), store)
+    before = _rows(store.winners())
+
+    def stop(buckets):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "refresh_metrics", stop)
+        with pytest.raises(KeyboardInterrupt):
+            incremental_price_load(raw, store)
+    assert set(before) <= set(_rows(store.winners()))
+    incremental_price_load(raw, store)
+    assert _rows(store.prices()) == _rows(Cl.price_table(raw))
+    assert _rows(store.metrics()) == _rows(build_metrics(Cl.price_table(raw)))
+
+
+def test_a_batch_adds_one_file_for_each_month(spark, scratch):
+    rows = [(f"a{i}", day(n), 1.0, None, None, T0, 100 * i + n) for i in range(50) for n in range(90)]
+    store = PriceStore(spark, scratch, buckets=4)
+    store.apply(raw_df(spark, rows).repartition(8), "one")
+    assert len(spark.read.parquet(store.winners_path).inputFiles()) <= 6
+
+
+def test_latest_stored_day_skips_days_whose_winners_lack_a_price(spark):
+    rows = [("a", day(0), 1.0, None, None, T0, 1), ("a", day(1), 2.0, None, None, T0, 2), ("a", day(1), None, None, None, T0, 3)]
+    assert latest_stored_day(raw_df(spark, [*rows, ("a", day(2), float("nan"), None, None, T0, 4)])) == day(0)
+    assert latest_stored_day(raw_df(spark, rows[2:])) is None
+
+
 def test_storing_without_a_shared_folder_is_an_error():
     class Unset:  # a session in which the setting is missing
         conf = type("Conf", (), {"get": staticmethod(lambda key, default: default)})
