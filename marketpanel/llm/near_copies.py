@@ -6,6 +6,12 @@ order, so texts share a sketch if they share content in the same order.  Texts w
 sketch are compared with one of them, the bucket's hub.  Those that do not end up in its group
 choose another hub among themselves in the next round.
 
+Texts that share a template or long passages meet in the same buckets without being near copies, so
+a few hubs do not settle them.  All texts of buckets that still hold several groups are therefore
+joined exactly.  With shingles ordered from rare to common, two texts that match share one among
+the first fifth of the longer text and the first ninth of the shorter one (for 0.8), which leaves
+out the template.  Any order gives the same matches; a good one gives few pairs to compare.
+
 Two texts match if the shingles that align in order make up 0.8 or more of all their shingles.
 The alignment looks only at a band of position shifts; no match of that similarity leaves it.
 """
@@ -30,6 +36,8 @@ SKETCHES = 16
 MINIMA = 3
 #: Shingles hashed by all functions at once, which bounds memory for any text length.
 BLOCK = 1 << 15
+#: Counters that tell common shingles from rare ones, each for all shingles with the same low bits.
+COUNTERS = 1 << 18
 _FACTORS = np.random.default_rng(5).integers(0, 2**63, (SKETCHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 #: White space separates words; A-Z count as lower case.
@@ -131,14 +139,88 @@ def _matching(least: float):
     return matching
 
 
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        offsets, data = text_buffers(batch.column(2))
+        for i in range(len(batch)):
+            slots = labelled_shingles(data[offsets[i] : offsets[i + 1]]) & np.uint64(COUNTERS - 1)
+            np.add.at(total, slots.astype(np.int64), 1)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+
+def rare_shingles(shingles: np.ndarray, common: np.ndarray, least: float) -> tuple[np.ndarray, int]:
+    """The rarest shingles in order, and how many of them count if the other text is no shorter.
+
+    Two texts match only if the first shingle they share, in this order, is among these of both.
+    """
+    order = np.lexsort((shingles, common[(shingles & np.uint64(COUNTERS - 1)).astype(np.int64)]))
+    n = len(shingles)
+    longer, shorter = (int(n * (1 - share) + 1e-6) + 1 for share in (least, 2 * least / (1 + least)))
+    return shingles[order[:longer]], min(shorter, n)
+
+
+def _rare_rows(common: np.ndarray, least: float):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets, data = text_buffers(batch.column(2))
+            found, place, size, first = [np.zeros(0, np.uint64)], [np.zeros(0, int)], np.zeros(len(batch), int), np.zeros(len(batch), int)
+            for i in range(len(batch)):
+                shingles = labelled_shingles(data[offsets[i] : offsets[i + 1]])
+                rare, first[i] = rare_shingles(shingles, common, least)
+                found.append(rare)
+                place.append(np.arange(len(rare)))
+                size[i] = len(shingles)
+            at, place = np.repeat(np.arange(len(batch)), [len(x) for x in found[1:]]), np.concatenate(place)
+            columns = [batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)), pa.array(np.concatenate(found).view(np.int64))]
+            columns += [pa.array(x.astype(np.int32)) for x in (size[at], place)] + [pa.array(place < first[at])]
+            yield pa.RecordBatch.from_arrays(columns, ["of", "home", "shingle", "size", "place", "early"])
+
+    return rows
+
+
+def _open_pairs(texts: DataFrame, stored, least: float) -> DataFrame:
+    """(of, hub): all pairs of ``texts`` (of, home, text) with different homes that may match."""
+    counts = texts.mapInArrow(_count_shingles, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(COUNTERS, np.int64)
+    common[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+    schema = "of struct<key: long, check: int>, home long, shingle long, size int, place int, early boolean"
+    rare = stored("rare", texts.mapInArrow(_rare_rows(common, least), schema))
+    mixed = rare.groupBy("shingle").agg(F.min("home").alias("a"), F.max("home").alias("b"), F.max(F.col("early").cast("int")).alias("early"))
+    mixed = stored("mixed", mixed.where("a != b and early = 1").select("shingle"))
+    rare = stored("shared", rare.join(mixed, "shingle"))
+    # One of each pair is outside the shingle's largest group, so that group never meets itself.
+    largest = rare.groupBy("shingle", "home").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.max_by("home", "n").alias("largest"))
+    others = stored("others", rare.join(largest, "shingle").where("home != largest").drop("largest"))
+    a, b = others.alias("a"), rare.alias("b")
+    need = (F.col("a.size") + F.col("b.size")) * (least / (1 + least)) - 1e-6
+    left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    role = F.when(F.col("a.size") < F.col("b.size"), F.col("a.early")).when(F.col("a.size") > F.col("b.size"), F.col("b.early")).otherwise(F.col("a.early") & F.col("b.early"))
+    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.home") != F.col("b.home")) & role & (left >= need))
+    return met.select(F.least("a.of", "b.of").alias("of"), F.greatest("a.of", "b.of").alias("hub")).distinct()
+
+
 def near_copy_roots(texts: DataFrame, similarity: float = 0.8, rounds: int = 2) -> DataFrame:
-    """(node, root): the texts, by text key, that have a near copy, and the group they belong to."""
+    """(node, root): the texts, by text key, that have a near copy, and the group they belong to.
+
+    ``rounds`` of comparing with hubs come before the exact join; they only save it work.
+    """
     spark = texts.sparkSession
     folder = new_run_dir(spark, "near-copies")
     stored = lambda name, table: table.write.parquet(f"{folder}/{name}") or spark.read.parquet(f"{folder}/{name}")
     keyed = texts.select(text_key(F.col("text")).alias("of"), "text").where("text is not null")
-    members = stored("members-0", keyed.mapInArrow(_sketch_rows, "of struct<key: long, check: int>, sketch long").distinct())
-    links = None
+    sketches = members = stored("members-0", keyed.mapInArrow(_sketch_rows, "of struct<key: long, check: int>, sketch long").distinct())
+
+    def matches(name: str, pairs: DataFrame) -> DataFrame:
+        needed = pairs.select("of").unionByName(pairs.select(F.col("hub").alias("of"))).distinct()
+        found = stored(f"texts-{name}", keyed.dropDuplicates(["of"]).join(needed, "of"))
+        both = pairs.join(found, "of").join(found.select(F.col("of").alias("hub"), F.col("text").alias("hub_text")), "hub")
+        both = both.select("of", "hub", "text", "hub_text")
+        return stored(f"links-{name}", both.mapInArrow(_matching(similarity), "of struct<key: long, check: int>, hub struct<key: long, check: int>"))
+
+    links = spark.createDataFrame([], "of struct<key: long, check: int>, hub struct<key: long, check: int>")
+    roots = links.toDF("node", "root")
     for number in range(rounds):
         # Two kinds of hub, so that a text that just misses one may still match the other.
         hub = F.when(F.col("sketch") % 2 == 0, F.min("of")).otherwise(F.max("of"))
@@ -146,20 +228,22 @@ def near_copy_roots(texts: DataFrame, similarity: float = 0.8, rounds: int = 2)
         hubs = stored(f"hubs-{number}", members.groupBy("sketch").agg(hub.alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"))
         rest = stored(f"rest-{number}", members.join(hubs, "sketch").where("of != hub"))
         pairs = stored(f"pairs-{number}", rest.select("of", "hub").distinct())
-        needed = pairs.select("of").unionByName(pairs.select(F.col("hub").alias("of"))).distinct()
-        found = stored(f"texts-{number}", keyed.dropDuplicates(["of"]).join(needed, "of"))
-        both = pairs.join(found, "of").join(found.select(F.col("of").alias("hub"), F.col("text").alias("hub_text")), "hub")
-        both = both.select("of", "hub", "text", "hub_text")
-        new = stored(f"links-{number}", both.mapInArrow(_matching(similarity), "of struct<key: long, check: int>, hub struct<key: long, check: int>"))
-        links = new if links is None else links.unionByName(new)
+        links = links.unionByName(matches(str(number), pairs))
         roots = stored(f"roots-{number}", connected_components(links))
-        if number == rounds - 1:
-            return roots
-        # Texts that are not in their hub's group by now meet again without it.
-        group = roots.select(F.col("node").alias("of"), "root")
-        hub_group = roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root"))
-        apart = pairs.join(group, "of", "left").join(hub_group, "hub", "left").where("root is null or hub_root is null or root != hub_root")
-        members = stored(f"members-{number + 1}", rest.join(apart.select("of", "hub"), ["of", "hub"]).select("of", "sketch"))
+        if number < rounds - 1:
+            # Texts that are not in their hub's group by now meet again without it.
+            group = roots.select(F.col("node").alias("of"), "root")
+            hub_group = roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root"))
+            apart = pairs.join(group, "of", "left").join(hub_group, "hub", "left").where("root is null or hub_root is null or root != hub_root")
+            members = stored(f"members-{number + 1}", rest.join(apart.select("of", "hub"), ["of", "hub"]).select("of", "sketch"))
+
+    home = F.xxhash64(F.coalesce("root", "of")).alias("home")
+    placed = stored("placed", sketches.join(roots.withColumnRenamed("node", "of"), "of", "left").select("of", "sketch", home))
+    several = stored("several", placed.groupBy("sketch").agg(F.min("home").alias("a"), F.max("home").alias("b")).where("a != b").select("sketch"))
+    unsettled = placed.join(several, "sketch").select("of", "home").distinct()
+    unsettled = stored("unsettled", keyed.dropDuplicates(["of"]).join(unsettled, "of").select("of", "home", "text"))
+    pairs = stored("pairs-open", _open_pairs(unsettled, stored, similarity))
+    return stored("roots", connected_components(links.unionByName(matches("open", pairs))))
 
 
 def near_copy_groups(texts: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketpanel.llm.near_copies import aligned_similarity, near_copy_groups
+from marketpanel.llm.near_copies import aligned_similarity, labelled_shingles, near_copy_groups
 from marketpanel.llm.phrase_index import covered, find_items
 from marketpanel.llm.piece_tokens import Pieces, encode_texts, states
 from marketpanel.llm.repeats import remove_repeats
@@ -67,6 +67,23 @@ def test_near_copies_share_a_group(spark):
     assert aligned_similarity(a, a, 0.8) == 1 and aligned_similarity(a, a[::-1].copy(), 0.8) < 0.8 and math.isclose(aligned_similarity(a, a[5:], 0.8), 0.95)
 
 
+def test_near_copies_among_texts_of_one_template(spark):
+    rng, fresh = random.Random(6), iter(range(10**6))
+    new = lambda n: [f"w{next(fresh)}" for _ in range(n)]
+    template = new(440)
+    texts = []
+    for _ in range(150):  # pairs at about 0.83, all others at about 0.7
+        own = new(50)
+        texts += [[*template, *own, *new(45)] for _ in range(2)]
+    rng.shuffle(texts)
+    shingles = [labelled_shingles(np.frombuffer(" ".join(t).encode(), np.uint8)) for t in texts]
+    near = {(i, k) for i, a in enumerate(shingles) for k, b in enumerate(shingles[:i]) if aligned_similarity(a, b, 0.8) >= 0.8}
+    assert len(near) == 150
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.group_id for r in near_copy_groups(rows).collect()}
+    assert found == {i: i for i in range(300)} | {i: k for i, k in near}
+
+
 def test_phrases_equal_a_plain_search(spark):
     rng, word = random.Random(5), re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
     words = lambda t: word.findall("".join(c.lower() if c.isascii() else c for c in t or ""))
