@@ -5,11 +5,14 @@ layout.  Both learn from the labelled sample.  In each round, each of them label
 documents it is surest of, and the other learns from those that it does not contradict.  A held-out part of the labelled
 sample calibrates both views and weighs them against each other; the result scores every document.
 
-Training uses bounded samples, drawn by a hash of the text; scoring covers all documents.
+All unlabelled documents take part, whatever their number: they are scored where they lie, and only
+the number of good and bad ones for each slot is gathered.  These counts give a view its first
+weights, which the labelled sample, bounded and drawn by a hash of the text, then corrects.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.llm.hashing import SubstringHashes, text_buffers
+from marketpanel.session import new_run_dir
 
 SLOTS = 1 << 18
 META_SLOTS = 1 << 14
@@ -77,28 +81,51 @@ def _sums(weights: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
     return np.bincount(at, weights[np.concatenate([*rows, np.zeros(0, np.int32)])], len(rows))
 
 
-def fit_linear(rows: list[np.ndarray], target: np.ndarray, slots: int, steps: int = 80, rate: float = 0.3, decay: float = 1e-4, evidence: float = 15.0) -> tuple[np.ndarray, float]:
+def _telling(n: float, held: np.ndarray, good: float, both: np.ndarray, evidence: float) -> np.ndarray:
+    """Slots whose chi-squared statistic exceeds ``evidence``, from the counts of documents."""
+    spread = held * (n - held) * good * (n - good)
+    return (held >= 3) & (n * (n * both - held * good) ** 2 > evidence * np.maximum(spread, 1))
+
+
+def weights_of_counts(bad: np.ndarray, fine: np.ndarray, evidence: float = 15.0) -> np.ndarray:
+    """Log odds of each slot that tells good from bad; the last count is that of all documents."""
+    n_bad, n_fine = float(bad[-1]), float(fine[-1])
+    bad, fine = bad[:-1].astype(float), fine[:-1].astype(float)
+    odds = np.log((fine + 1) / (n_fine + 2)) - np.log((bad + 1) / (n_bad + 2))
+    return np.where(_telling(n_bad + n_fine, bad + fine, n_fine, fine, evidence), odds, 0.0)
+
+
+def fit_linear(
+    rows: list[np.ndarray], target: np.ndarray, slots: int, first: np.ndarray | None = None, steps: int = 80, rate: float = 0.3, decay: float = 1e-4, evidence: float = 15.0
+) -> tuple[np.ndarray, float]:
     """Logistic regression on the presence of slots: (weights, bias).
 
     Only slots whose chi-squared statistic with the target exceeds ``evidence`` get a weight.  The
-    many words that say nothing would otherwise drown the few that do.
+    many words that say nothing would otherwise drown the few that do.  ``first`` are weights to
+    start from; they are scaled to fit the rows and then corrected.
     """
+    base, base_bias = np.zeros(slots), 0.0
+    if first is not None and first.any():
+        sums = _sums(first, rows)
+        spread = max(float(sums.std()), 1e-9)
+        scale, base_bias = _fit_dense(sums[:, None] / spread, target)
+        base = first * max(scale, 0.0) / spread
+    known = _sums(base, rows) + base_bias
     at, flat = np.repeat(np.arange(len(rows)), [len(x) for x in rows]), np.concatenate(rows)
     n, held, both = len(rows), np.bincount(flat, minlength=slots), np.bincount(flat, target[at], slots)
-    spread = held * (n - held) * target.sum() * (n - target.sum())
-    seen = (held >= 3) & (n * (n * both - held * target.sum()) ** 2 > evidence * np.maximum(spread, 1))
+    seen = _telling(n, held, target.sum(), both, evidence)
     at, flat = at[seen[flat]], flat[seen[flat]]
     share = np.clip(target.mean(), 1e-3, 1 - 1e-3)
     importance = np.where(target > 0.5, 0.5 / share, 0.5 / (1 - share))
     weights, bias, squares, bias_square = np.zeros(slots), 0.0, np.full(slots, 1e-2), 1e-2
     for _ in range(steps):
-        error = importance * (target - _sigmoid(np.bincount(at, weights[flat], len(rows)) + bias))
+        error = importance * (target - _sigmoid(known + np.bincount(at, weights[flat], len(rows)) + bias))
         step = np.bincount(flat, error[at], slots) - decay * len(rows) * weights
         squares += step**2
         weights += rate * step / np.sqrt(squares)
         bias_square += error.sum() ** 2
         bias += rate * error.sum() / np.sqrt(bias_square)
-    return weights, bias
+    return base + weights, base_bias + bias
 
 
 def _fit_dense(x: np.ndarray, target: np.ndarray, steps: int = 25) -> np.ndarray:
@@ -140,44 +167,92 @@ def _sample(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_000)) < int(share * 1e6) + 1)
 
 
-def co_train(texts: DataFrame, good: Column, labelled: int = 12_000, unlabelled: int = 12_000, rounds: int = 3, each: float = 0.05) -> CoTrained:
+def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(row, slot) of every slot in a column of lists."""
+    return np.repeat(np.arange(len(column)), column.value_lengths().to_numpy()), column.flatten().to_numpy()
+
+
+def _by_view(fitted: dict[str, tuple[np.ndarray, float]]):
+    def sums(*columns: pa.Array) -> pa.Array:
+        found = []
+        for (weights, bias), column in zip(fitted.values(), columns, strict=True):
+            row, slot = _flat(column)
+            found.append(pa.array(np.bincount(row, weights[slot], len(column)) + bias))
+        return pa.StructArray.from_arrays(found, [*fitted])
+
+    return sums
+
+
+def _count_passed(fitted: dict[str, tuple[np.ndarray, float]], limits: dict[str, tuple[float, float]]):
+    """Documents by slot of the receiving view and by label; slot -1 counts them all."""
+    sums = _by_view(fitted)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = {(name, label): np.zeros(len(fitted[name][0]) + 1, np.int64) for name in fitted for label in (0, 1)}
+        for batch in batches:
+            text, metadata = (x.to_numpy() for x in sums(*batch.columns).flatten())
+            for name, own, giver, other, column in (("text", text, "metadata", metadata, 0), ("metadata", metadata, "text", text, 1)):
+                row, slot = _flat(batch.column(column))
+                # The receiver does not object.
+                for label, passed in enumerate(((other <= limits[giver][0]) & (own < 1), (other >= limits[giver][1]) & (own > -0.5))):
+                    total[name, label][:-1] += np.bincount(slot[passed[row]], minlength=len(fitted[name][0]))
+                    total[name, label][-1] += passed.sum()
+        for (name, label), counts in total.items():
+            counts = np.append(counts[-1], counts[:-1])
+            used = np.flatnonzero(counts)
+            columns = [pa.array([name] * len(used), pa.string()), pa.array(np.full(len(used), label, np.int32)), pa.array((used - 1).astype(np.int32)), pa.array(counts[used])]
+            yield pa.RecordBatch.from_arrays(columns, ["view", "label", "slot", "n"])
+
+    return count
+
+
+def pass_labels(pool: DataFrame, fitted: dict[str, tuple[np.ndarray, float]], each: float, share: float) -> dict[str, np.ndarray]:
+    """First weights for each view, from the documents of ``pool`` (words, metadata) that the other is surest of."""
+    sums = pool.select(F.arrow_udf(_by_view(fitted), "struct<text: double, metadata: double>")("words", "metadata").alias("sums"))
+    ends = [each * (1 - share), 1 - each * share]
+    found = sums.agg(*[F.percentile_approx(f"sums.{name}", ends, 10_000).alias(name) for name in fitted]).first()
+    if found["text"] is None:
+        return {}
+    limits = {name: tuple(found[name]) for name in fitted}
+    counts = pool.mapInArrow(_count_passed(fitted, limits), "view string, label int, slot int, n long").groupBy("view", "label", "slot").agg(F.sum("n").alias("n")).toArrow()
+    view, label, slot, n = (counts[name].to_numpy() for name in ("view", "label", "slot", "n"))
+    first = {}
+    for name, (weights, _) in fitted.items():
+        total = np.zeros((2, len(weights) + 1), np.int64)
+        own = view == name
+        total[label[own], slot[own]] = n[own]  # -1 is the last
+        first[name] = weights_of_counts(*total)
+    return first
+
+
+def co_train(texts: DataFrame, good: Column, labelled: int = 12_000, rounds: int = 3, each: float = 0.05) -> CoTrained:
     """Learns from ``texts`` (text, source, lang) where ``good`` is true or false; null is unlabelled.
 
-    ``labelled`` and ``unlabelled`` bound the two samples.  Whole texts are turned into slots where
-    they lie; only the slots, at most ``SLOTS`` for a text of any length, are gathered.  In each
-    round a view passes on the ``each`` share of unlabelled texts it is surest of, in the proportion
-    of good and bad among the labels.  Without any label, all scores are 0.5.
+    ``labelled`` bounds the labelled sample.  Whole texts are turned into slots where they lie; only
+    the slots, at most ``SLOTS`` for a text of any length, are gathered, and of unlabelled texts only
+    counts.  In each round a view passes on the ``each`` share of unlabelled texts it is surest of, in
+    the proportion of good and bad among the labels.  Without any label, all scores are 0.5.
     """
     rows = texts.where("text is not null").select("text", F.col("source").cast("string"), F.col("lang").cast("string"), good.alias("good"))
-    drawn = [_sample(rows.where("good is not null"), labelled), _sample(rows.where("good is null"), unlabelled)]
     views = F.arrow_udf(_view_rows, VIEWS)("text", "source", "lang")
-    drawn = drawn[0].unionByName(drawn[1]).select(F.xxhash64("text").alias("key"), "good", views.alias("views"))
+    drawn = _sample(rows.where("good is not null"), labelled).select(F.xxhash64("text").alias("key"), "good", views.alias("views"))
     found = drawn.select("key", "good", "views.*").toArrow().combine_chunks().sort_by([("key", "ascending"), ("good", "ascending")])
-    if not len(found) or found["good"].null_count == len(found):
+    if not len(found):
         return CoTrained((np.zeros(SLOTS), 0.0), (np.zeros(META_SLOTS), 0.0), np.zeros(2), np.zeros(2), np.zeros(4))
+    folder = new_run_dir(texts.sparkSession, "unlabelled")
+    rows.where("good is null").select(views.alias("views")).select("views.*").write.parquet(folder)
+    pool = texts.sparkSession.read.schema("words array<int>, metadata array<int>").parquet(folder)
     words, metadata = ([row.values.to_numpy() for row in found[name]] for name in ("words", "metadata"))
-    label = np.array([np.nan if x is None else float(x) for x in found["good"].to_pylist()])
+    label = np.array([float(x) for x in found["good"].to_pylist()])
     pick = lambda view, at: [view[i] for i in at]
-    known, pool = np.flatnonzero(~np.isnan(label)), np.flatnonzero(np.isnan(label))
-    held = known[np.random.default_rng(1).permutation(len(known))[: len(known) // 4]]
-    train = np.setdiff1d(known, held)
-    learnt = {"text": (train, label[train]), "metadata": (train, label[train])}
+    order = np.random.default_rng(1).permutation(len(label))
+    held, train = order[: len(label) // 4], np.sort(order[len(label) // 4 :])
     views = {"text": (words, SLOTS), "metadata": (metadata, META_SLOTS)}
-    share = label[train].mean()
+    first: dict[str, np.ndarray] = {}
     for number in range(rounds + 1):
-        fitted = {name: fit_linear(pick(view, learnt[name][0]), learnt[name][1], slots) for name, (view, slots) in views.items()}
-        if number == rounds or not len(pool):
-            break
-        passed = {}
-        sums = {name: _sums(fitted[name][0], pick(view, pool)) + fitted[name][1] for name, (view, _) in views.items()}
-        for name, other in (("text", "metadata"), ("metadata", "text")):
-            order = np.argsort(sums[name])
-            n = int(len(pool) * each * (number + 1))
-            bad, fine = order[: int(n * (1 - share))], order[len(order) - int(n * share) :]
-            bad, fine = bad[sums[other][bad] < 1], fine[sums[other][fine] > -0.5]  # the receiver does not object
-            passed[name] = pool[np.concatenate([bad, fine])], np.repeat([0.0, 1.0], [len(bad), len(fine)])
-        for name, other in (("text", "metadata"), ("metadata", "text")):
-            learnt[name] = np.concatenate([train, passed[other][0]]), np.concatenate([label[train], passed[other][1]])
+        fitted = {name: fit_linear(pick(view, train), label[train], slots, first.get(name)) for name, (view, slots) in views.items()}
+        if number < rounds:
+            first = pass_labels(pool, fitted, each * (number + 1), label[train].mean())
     a, b = (_sums(fitted[name][0], pick(view, held)) + fitted[name][1] for name, (view, _) in views.items())
     target = label[held]
     return CoTrained(fitted["text"], fitted["metadata"], _fit_dense(a[:, None], target), _fit_dense(b[:, None], target), _fit_dense(_together(a, b), target))

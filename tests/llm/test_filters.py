@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketpanel.llm.common_lines import remove_common_lines, with_text_statistics
-from marketpanel.llm.cotraining import co_train, score_quality
+from marketpanel.llm.cotraining import co_train, metadata_slots, score_quality
 from marketpanel.llm.language_crf import identify_language, marginals, train_tagger
 from marketpanel.llm.page_text import extract_text
 from marketpanel.llm.url_filter import FilterCascade, filter_urls
@@ -103,3 +103,13 @@ def test_co_trained_quality_on_held_out_labels(spark, data_dir):
     assert right[0] > 0.95 and right[1] < 0.25
     empty = spark.createDataFrame([(None, None, None)], "text string, source string, lang string")
     assert score_quality(empty, co_train(empty, F.lit(None).cast("boolean"))).first().kept is False
+
+
+def test_rare_sources_get_labels_in_a_large_corpus(spark):
+    # Made-up texts: the labelled ones never name the rare source, and 40 of 60,000 others do.
+    text = F.concat_ws(" ", F.when(F.col("id") % 2 == 0, "calm clear prose number").otherwise("cheap pills buy now"), F.col("id") + 100_000)
+    source = F.when(F.expr("id > 400 and id % 3000 in (1, 3)"), "rare").otherwise(F.concat(F.lit("s"), F.col("id") % 5))
+    rows = spark.range(60_400).select("id", text.alias("text"), source.alias("source"), F.lit("en").alias("lang"))
+    model = co_train(rows, F.when(F.col("id") < 400, F.col("id") % 2 == 0))
+    slot = lambda name: np.setdiff1d(metadata_slots(np.zeros(0, np.uint8), name, "en"), metadata_slots(np.zeros(0, np.uint8), "none", "en"))
+    assert model.metadata[0][slot("rare")].item() < -0.1
