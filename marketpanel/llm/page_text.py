@@ -1,9 +1,10 @@
 """Main text of web pages, from the container that a host's pages agree on.
 
-Each page's containers are scored by how much of the page's running text they hold and how little
-else.  The scores are votes for the container's generalised path, such as
-``html/body/div.story/article``, and are summed per host.  Each page is then read again at its
-host's winning path.  A page without that path, or without text there, uses its own best container.
+Each page's containers are scored by how much of the page's running text they hold; how little else
+they hold only decides between equals, as asides are left out anyway.  The scores are votes for the
+container's generalised path, such as ``html/body/div.story/article``, and are summed per host.
+Each page is then read again at its host's winning path.  A page that has clearly more running text
+elsewhere, as on a host with several layouts, uses its own best container.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from marketpanel.session import new_run_dir
 
 #: Hosts' winning paths are broadcast up to this many, and joined beyond it.
 BROADCAST_HOSTS = 200_000
+#: Share of a page's running text that its host's winning path must hold to be used.
+ENOUGH = 0.8
 
 #: Comments, declarations, elements whose content is not markup, and tags.
 MARKUP = re.compile(
@@ -110,8 +113,8 @@ class Page:
         text.append(html[at:])
         flush()
 
-    def scores(self) -> dict[str, float]:
-        """By path: the share of the page's running text inside, times its share of all text there."""
+    def scores(self) -> dict[str, tuple[float, float]]:
+        """By path: the share of the page's running text inside, and its share of all text there."""
         good, every = [0] * len(self.paths), [0] * len(self.paths)
         for at, text in self.blocks:
             every[at] += len(text)
@@ -119,12 +122,13 @@ class Page:
         for at in range(len(self.paths) - 1, 0, -1):
             good[self.parents[at]] += good[at]
             every[self.parents[at]] += every[at]
-        found: dict[str, float] = {}
+        found: dict[str, tuple[int, int]] = {}
         for at, path in enumerate(self.paths):
             if good[at]:
-                # Of containers with equal content, the innermost is the better description.
-                found[path] = found.get(path, 0) + good[at] / good[0] * good[at] / every[at] + 1e-6 * path.count("/")
-        return found
+                own, total = found.get(path, (0, 0))
+                found[path] = own + good[at], total + every[at]
+        # Of containers with equal content, the innermost is the better description.
+        return {path: (own / good[0], own / total + 1e-6 * path.count("/")) for path, (own, total) in found.items()}
 
     def text(self, path: str) -> str:
         """The text inside all containers at ``path``, without what is not part of the article."""
@@ -135,15 +139,15 @@ class Page:
 
 
 def _votes(html: pd.Series) -> pd.Series:
-    return html.map(lambda page: [{"path": k, "score": v} for k, v in Page(page or "").scores().items()])
+    return html.map(lambda page: [{"path": k, "share": share, "purity": purity} for k, (share, purity) in Page(page or "").scores().items()])
 
 
 def _read(html: pd.Series, path: pd.Series) -> pd.Series:
     def read(page: str | None, path: str | None) -> str:
         parsed = Page(page or "")
-        if text := parsed.text(path) if path is not None else "":
-            return text
         scores = parsed.scores()
+        if path in scores and scores[path][0] >= ENOUGH:
+            return parsed.text(path)
         return parsed.text(max(scores, key=lambda k: (scores[k], k))) if scores else ""
 
     return pd.Series([read(*x) for x in zip(html, path, strict=True)], dtype=object)
@@ -158,10 +162,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     spark = pages.sparkSession
     hosted = pages.withColumn("_host", url_parts(F.col("url"))[0])
-    votes = hosted.select("_host", F.explode(F.pandas_udf(_votes, "array<struct<path: string, score: double>>")("html")).alias("vote"))
-    totals = votes.groupBy("_host", "vote.path").agg(F.round(F.sum("vote.score"), 6).alias("score"))
+    votes = hosted.select("_host", F.explode(F.pandas_udf(_votes, "array<struct<path: string, share: double, purity: double>>")("html")).alias("vote"))
+    totals = votes.groupBy("_host", "vote.path").agg(*[F.round(F.sum(f"vote.{name}"), 6).alias(name) for name in ("share", "purity")])
     folder = new_run_dir(spark, "page-paths")
-    totals.groupBy("_host").agg(F.max_by("path", F.struct("score", "path")).alias("_path")).write.parquet(folder)
+    totals.groupBy("_host").agg(F.max_by("path", F.struct("share", "purity", "path")).alias("_path")).write.parquet(folder)
     winners = spark.read.parquet(folder)
     if winners.count() <= BROADCAST_HOSTS:
         winners = F.broadcast(winners)

@@ -72,6 +72,16 @@ def test_page_text_is_the_article(spark):
     assert found == {1: "Ti&tle One bold a < b two three i1 i2", 2: "plain text", 3: "", 4: "", 5: ""}
 
 
+def test_page_text_keeps_titles_and_second_layouts(spark):
+    story = "<p>" + "long story " * 30 + "</p>"
+    first = f"<main><h1>Title</h1><div class=body>{story}</div><div class=related>{'more ' * 15}</div></main>"
+    second = f"<main><p>By A. Writer</p></main><div class=text>{story}</div>"
+    pages = [(i, f"http://h/{i}", f"<html><body>{second if i == 9 else first}</body></html>") for i in range(10)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+    story = ("long story " * 30).strip()
+    assert found == {i: f"Title {story}" for i in range(9)} | {9: f"By A. Writer {story}"}
+
+
 def test_forward_backward_equals_summing_over_all_paths():
     rng = np.random.default_rng(0)
     emission, transition, prior = rng.random((6, 3)) + 0.1, rng.random((3, 3)) + 0.1, np.full(3, 1 / 3)
