@@ -24,11 +24,11 @@ PASSAGE = 250
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without a language: no letters, or no language that fits much of the text.
+    """Drops texts without a language: no letters, or words that fit no language.
 
-    A missing ``lang`` is filled in.
+    Texts that mix languages stay, however many they mix.  A missing ``lang`` is filled in.
     """
-    found = identify_language(docs, train_tagger(docs), with_runs=False).where("lang_pred != 'und' and score >= 0.4")
+    found = identify_language(docs, train_tagger(docs), with_runs=False).where("lang_pred != 'und' and certainty >= 0.4")
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

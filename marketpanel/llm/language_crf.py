@@ -31,7 +31,7 @@ BATCH = 1 << 21
 #: Words that one step of the scan covers in each of the chunks it runs side by side.
 CHUNK = 256
 LETTER = re.compile(r"[^\W\d_]")
-RESULT = "struct<lang_pred: string, score: double, runs: array<struct<lang: string, words: int>>>"
+RESULT = "struct<lang_pred: string, score: double, certainty: double, runs: array<struct<lang: string, words: int>>>"
 
 #: Lower-case letters and all bytes beyond ASCII stay; everything else separates words.
 _LETTERS = np.full(256, 32, np.uint8)
@@ -212,6 +212,7 @@ class LanguageTagger:
         names = np.array([*self.languages, "und"], object)
         pred = names[np.where(usable, best, k)]
         score = np.where(usable, np.minimum(mean[np.arange(len(texts)), best], 1.0), 0.0)
+        certainty = np.where(usable, np.minimum(np.bincount(text, found.max(1), len(texts)) / n, 1.0), 0.0)
         if with_runs and len(text):
             label = found.argmax(1)
             head = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (label[1:] != label[:-1])))
@@ -221,8 +222,8 @@ class LanguageTagger:
             offsets, lang, size = np.zeros(len(texts) + 1, int), np.array([], object), np.array([], int)
         runs = pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(size, pa.int32())], ["lang", "words"])
         return pa.StructArray.from_arrays(
-            [pa.array(pred, pa.string()), pa.array(score, pa.float64()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), runs)],
-            ["lang_pred", "score", "runs"],
+            [pa.array(pred, pa.string()), pa.array(score, pa.float64()), pa.array(certainty, pa.float64()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), runs)],
+            ["lang_pred", "score", "certainty", "runs"],
         )
 
 
@@ -253,16 +254,18 @@ def train_tagger(labelled: DataFrame, lines_per_language: int = 1500, characters
 
 
 def identify_language(texts: DataFrame, tagger: LanguageTagger, with_runs: bool = True) -> DataFrame:
-    """``texts`` with the columns lang_pred, score and, if asked for, runs.
+    """``texts`` with the columns lang_pred, score, certainty and, if asked for, runs.
 
     ``lang_pred``: a learned language, or ``und`` for a text that is null or has no letter, whose
-    score is 0.  ``score``: the mean probability of that language over the words.  ``runs``: array
-    of (lang, words), the languages in reading order with the number of words in a row.
+    score is 0.  ``score``: the mean probability of that language over the words.  ``certainty``: the
+    mean probability of each word's own language, which is high for a clear text in several languages
+    too.  ``runs``: array of (lang, words), the languages in reading order with the number of words in
+    a row.
     """
 
     def label(text: pa.Array) -> pa.Array:
         return tagger.label(text, with_runs)
 
     found = texts.withColumn("_found", F.arrow_udf(label, RESULT)("text"))
-    names = ("lang_pred", "score", "runs") if with_runs else ("lang_pred", "score")
+    names = ("lang_pred", "score", "certainty", "runs") if with_runs else ("lang_pred", "score", "certainty")
     return found.withColumns({name: F.col(f"_found.{name}") for name in names}).drop("_found")

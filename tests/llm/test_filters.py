@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from marketpanel.llm.common_lines import remove_common_lines, with_text_statistics
 from marketpanel.llm.cotraining import co_train, metadata_slots, score_quality
 from marketpanel.llm.language_crf import identify_language, marginals, train_tagger
@@ -104,6 +105,14 @@ def test_languages_of_held_out_and_mixed_texts(spark, data_dir):
     assert identify_language(documents.limit(3), train_tagger(documents.limit(0))).where("lang_pred = 'und'").count() == 3
 
 
+def test_texts_in_many_languages_are_kept(spark, data_dir):
+    documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    parts = documents.where("lang is not null and n_chars > 2000").groupBy("lang").agg(F.min_by("text", "doc_id").alias("text")).collect()
+    mixed = "\n".join(" ".join(r.text.split()[:100]) for r in parts)
+    row = documents.limit(1).withColumns({"doc_id": F.lit(-1).cast("long"), "text": F.lit(mixed), "lang": F.lit(None).cast("string")})
+    assert len(parts) > 2 and keep_known_languages(spark, documents.unionByName(row), data_dir).where("doc_id = -1").count() == 1
+
+
 def test_co_trained_quality_on_held_out_labels(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     rows = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").join(labels, "doc_id", "left").withColumn("good", F.expr("quality = 1 and toxic = 0"))
