@@ -1,9 +1,9 @@
 """Each training-text operator applied to a folder of landed tables.
 
 A job takes a Spark session and a folder with ``documents.parquet``, ``pages.parquet``,
-``benchmark.parquet`` and ``labels.parquet``, works on every row, and returns one row per document
-or page.  Long outputs such as texts are returned as counts and digests; the operators give them
-in full.
+``benchmark.parquet``, ``labels.parquet`` and ``embeddings.parquet``, and works on every row.  Jobs on
+documents or pages return one row for each of them; searches and phrase lists return their finds.
+Long outputs such as texts are returned as counts and digests; the operators give them in full.
 """
 
 from __future__ import annotations
@@ -13,15 +13,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketpanel.llm.collocations import collocations
 from marketpanel.llm.common_lines import remove_common_lines, with_text_statistics
 from marketpanel.llm.cotraining import co_train, score_quality
+from marketpanel.llm.hard_negatives import hard_negatives
 from marketpanel.llm.language_crf import identify_language, train_tagger
 from marketpanel.llm.near_copies import near_copy_groups
 from marketpanel.llm.page_text import extract_text
 from marketpanel.llm.phrase_index import covered, find_items
 from marketpanel.llm.piece_tokens import Pieces, encode_texts
 from marketpanel.llm.repeats import remove_repeats
+from marketpanel.llm.top_products import top_products
 from marketpanel.llm.url_filter import filter_urls
+from marketpanel.llm.vectors import in_steps
 from marketpanel.llm.web_archive import Archive
 from marketpanel.session import use_utc
 
@@ -111,3 +115,24 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 def spoiled():
     """At least a twentieth of the words are benchmark text."""
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
+def _scaled_vectors(spark: SparkSession, folder: str, steps: int) -> DataFrame:
+    return _table(spark, folder, "embeddings").select("vec_id", "label", in_steps(F.col("embedding"), steps).alias("vector"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the largest inner products with each hundredth one."""
+    found = top_products(_scaled_vectors(spark, folder, 1024), F.col("vec_id") % 100 == 0)
+    return found.select(F.col("query_id").alias("query"), "rank", "vec_id", "score")
+
+
+def training_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for five positives of each hundredth vector; the label of each seventh one is shifted first."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(_scaled_vectors(spark, folder, 256).withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of two to four words in each language."""
+    return collocations(_table(spark, folder, "documents"))
