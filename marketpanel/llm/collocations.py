@@ -2,13 +2,17 @@
 
 The texts of a language are stored in blocks.  A block's relation says which phrase begins at which
 place, sorted by place, with a gap between pieces of text that a phrase must not span.  The phrases
-of one more word come from merging the relation with itself at adjacent places.  They are counted
-in each block and then over all blocks.  Only occurrences of frequent phrases go on to the next
-length, since a phrase cannot be more frequent than its parts.
+of one more word come from merging the relation with itself at adjacent places.  Only occurrences of
+frequent phrases go on to the next length, since a phrase cannot be more frequent than its parts.
+
+Most phrases are rare, so texts of phrases are not counted at once.  Blocks first send the hash and
+count of each phrase to the part of the hash values it belongs to, which answers what may be frequent.
+Phrases that share a hash can only let a rare one pass; the texts of the rest are then counted exactly.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketpanel.llm.hashing import SubstringHashes, mix, text_buffers
 from marketpanel.session import new_run_dir
 
 #: A-Z count as lower case.  Blanks separate words; punctuation and line ends separate pieces.
@@ -28,7 +33,7 @@ _KIND = np.zeros(256, np.uint8)
 _KIND[list(b" \t")] = 1
 _KIND[list(b".,;:!?\n\v\f\r")] = 2
 
-RELATION = "lang string, block long, n_words long, groups binary, phrases array<string>, last_words array<string>"
+RELATION = "lang string, block long, n_words long, groups binary, phrases array<string>"
 
 
 def words_in_place(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
@@ -43,7 +48,7 @@ def words_in_place(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
     gaps = np.cumsum(np.diff(np.cumsum(kind == 2)[begin], prepend=0) > 0)
     groups = np.full(len(begin) + int(gaps.max(initial=0)), -1, np.int32)
     groups[np.arange(len(begin)) + gaps] = words.indices.to_numpy()
-    return groups, words.dictionary
+    return groups, words.dictionary.view(pa.large_binary())
 
 
 def merge_adjacent(groups: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -59,7 +64,7 @@ def merge_adjacent(groups: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray,
 
 def _as_list(strings: pa.Array) -> pa.Array:
     """One row with all ``strings`` as its list."""
-    return pa.ListArray.from_arrays(pa.array([0, len(strings)], pa.int32()), strings.cast(pa.string()))
+    return pa.ListArray.from_arrays(pa.array([0, len(strings)], pa.int32()), strings.cast(pa.binary()).view(pa.string()))
 
 
 def _blocks(size: int):
@@ -71,7 +76,7 @@ def _blocks(size: int):
         def block(lang: str) -> pa.RecordBatch:
             groups, words = words_in_place(held.pop(lang))
             columns = [pa.array([x]) for x in (lang, done, np.count_nonzero(groups >= 0), groups.tobytes())]
-            return pa.RecordBatch.from_arrays([*columns, _as_list(words), _as_list(words)], ["lang", "block", "n_words", "groups", "phrases", "last_words"])
+            return pa.RecordBatch.from_arrays([*columns, _as_list(words)], ["lang", "block", "n_words", "groups", "phrases"])
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -89,51 +94,99 @@ def _blocks(size: int):
     return blocks
 
 
-def _relations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for i in range(len(batch)):
-            row = {name: batch.column(name)[i] for name in batch.schema.names}
-            phrases, last = (row[name].values.cast(pa.large_string()) for name in ("phrases", "last_words"))
-            yield row["lang"].as_py(), row["block"].as_py(), np.frombuffer(row["groups"].as_buffer(), np.int32), phrases, last
+class Relation:
+    """One block's relation, and the phrases that can be formed from it: its own, or those of one more word."""
+
+    def __init__(self, row: dict, longer: bool):
+        self.row, self.groups = row, np.frombuffer(row["groups"].as_buffer(), np.int32)
+        self.phrases = row["phrases"].values.view(pa.binary()).cast(pa.large_binary())
+        self.places, self.numbers = np.flatnonzero(self.groups >= 0), self.groups[self.groups >= 0]
+        self.pairs = None
+        if longer:
+            self.places, self.numbers, *self.pairs = merge_adjacent(self.groups, len(self.phrases))
+            self.last = pc.replace_substring_regex(self.phrases, "(?s)^.* ", "")
+
+    def texts(self, kept: np.ndarray) -> pa.Array:
+        if self.pairs is None:
+            return self.phrases.take(pa.array(kept))
+        first, second = (pa.array(x[kept]) for x in self.pairs)
+        return pc.binary_join_element_wise(self.phrases.take(first), self.last.take(second), pa.scalar(b" ", pa.large_binary()))
+
+    def hashes(self) -> np.ndarray:
+        """A hash of each phrase and the language, the same in all blocks."""
+        first, *last = (_hashes(x) for x in ([self.phrases] if self.pairs is None else [self.phrases, self.last]))
+        if last:
+            first = mix(first[self.pairs[0]] * np.uint64(0xD6E8FEB86659FD93) + last[0][self.pairs[1]])
+        return mix(first + np.uint64(zlib.crc32(self.row["lang"].as_py().encode())))
+
+
+def _hashes(strings: pa.Array) -> np.ndarray:
+    offsets, data = text_buffers(strings)
+    data = data[offsets[0] : offsets[-1]]
+    return SubstringHashes(data).of(offsets[:-1] - offsets[0], offsets[1:] - offsets[0])
 
 
-def _counts(lang: str, block: int, phrases: pa.Array, numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
-    n = np.bincount(numbers, minlength=len(phrases))
-    table = pa.table({"lang": pa.repeat(pa.scalar(lang), len(n)), "block": np.full(len(n), block), "number": np.arange(len(n)), "n": n, "phrase": phrases.cast(pa.string())})
-    yield from table.to_batches(max_chunksize=100_000)
+def _relations(batch: pa.RecordBatch, longer: bool) -> Iterator[Relation]:
+    for i in range(len(batch)):
+        yield Relation({name: batch.column(name)[i] for name in batch.schema.names}, longer)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, block, groups, phrases, _ in _relations(batches):
-        yield from _counts(lang, block, phrases, groups[groups >= 0])
+def _send(longer: bool, parts: int):
+    """Hashes and counts of each block's phrases, by part of the hash values."""
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for relation in (r for batch in batches for r in _relations(batch, longer)):
+            hashes = relation.hashes()
+            part, rest = (hashes % np.uint64(parts)).astype(np.int64), (hashes >> np.uint64(32)).astype(np.uint32)
+            order, counts = np.argsort(part, kind="stable"), np.bincount(relation.numbers, minlength=len(hashes)).astype(np.uint32)
+            ends = np.cumsum(np.bincount(part, minlength=parts))[:-1]
+            packed = [pa.array([x.tobytes() for x in np.split(values[order], ends)], pa.binary()) for values in (rest, counts)]
+            block = pa.array(np.full(parts, relation.row["block"].as_py()))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts)), block, *packed], ["part", "block", "hashes", "counts"])
 
-def _count_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, block, groups, phrases, last in _relations(batches):
-        _, numbers, first, second = merge_adjacent(groups, len(phrases))
-        yield from _counts(lang, block, pc.binary_join_element_wise(phrases.take(pa.array(first)), last.take(pa.array(second)), pa.scalar(" ", pa.large_string())), numbers)
+    return send
 
 
-def _keep(longer: bool):
-    """A block's relation of the frequent phrases alone, of the same length or of one more word."""
+def _answer(least: int):
+    """Which phrases of each block may be frequent, as bits in the order in which they were sent."""
 
-    def keep(relation: pa.Table, frequent: pa.Table) -> pa.Table:
-        for lang, block, groups, phrases, last in _relations(relation.combine_chunks().to_batches()) if len(frequent) else ():
-            places, numbers, second = np.flatnonzero(groups >= 0), groups[groups >= 0], np.arange(len(phrases))
-            if longer:
-                places, numbers, _, second = merge_adjacent(groups, len(phrases))
-            kept = frequent["number"].to_numpy()
-            renamed = np.full(len(second), -1, np.int32)
-            renamed[kept] = np.arange(len(kept), dtype=np.int32)
-            found = np.full(len(groups), -1, np.int32)
-            found[places] = renamed[numbers]
-            lists = [_as_list(x) for x in (frequent["phrase"].combine_chunks(), last.take(pa.array(second[kept])))]
-            return pa.Table.from_arrays([pa.array([lang]), pa.array([block]), relation["n_words"], pa.array([found.tobytes()]), *lists], relation.column_names)
-        return relation.slice(0, 0)
+    def answer(part: pa.Table) -> pa.Table:
+        sent = [np.concatenate([np.frombuffer(x, np.uint32) for x in part[name].to_pylist()]) for name in ("hashes", "counts")]
+        numbers, found = pd.factorize(sent[0])
+        often = (np.bincount(numbers, sent[1], minlength=len(found)) >= least)[numbers]
+        ends = np.cumsum([len(x) // 4 for x in part["hashes"].to_pylist()])[:-1]
+        bits = [np.packbits(x).tobytes() for x in np.split(often, ends)]
+        return pa.table({"part": part["part"], "block": part["block"], "bits": pa.array(bits, pa.binary())})
+
+    return answer
+
+
+def _keep(longer: bool, parts: int):
+    """A block's relation of the phrases that may be frequent."""
+
+    def keep(table: pa.Table, answers: pa.Table) -> pa.Table:
+        (relation,) = _relations(table.combine_chunks().to_batches()[0], longer)
+        part = (relation.hashes() % np.uint64(parts)).astype(np.int64)
+        sizes, bits = np.bincount(part, minlength=parts), dict(zip(answers["part"].to_pylist(), answers["bits"].to_pylist()))
+        often = np.zeros(len(part), bool)
+        often[np.argsort(part, kind="stable")] = np.concatenate([np.unpackbits(np.frombuffer(bits[p], np.uint8), count=n) for p, n in enumerate(sizes)])
+        kept = np.flatnonzero(often)
+        renamed, found = np.full(len(part), -1, np.int32), np.full(len(relation.groups), -1, np.int32)
+        renamed[kept] = np.arange(len(kept), dtype=np.int32)
+        found[relation.places] = renamed[relation.numbers]
+        columns = [table["lang"], table["block"], table["n_words"], pa.array([found.tobytes()]), _as_list(relation.texts(kept))]
+        return pa.Table.from_arrays(columns, table.column_names)
 
     return keep
 
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for relation in (r for batch in batches for r in _relations(batch, False)):
+        n = np.bincount(relation.numbers, minlength=len(relation.phrases))
+        table = pa.table({"lang": pa.repeat(relation.row["lang"], len(n)), "phrase": relation.row["phrases"].values, "n": n})
+        yield from table.to_batches(max_chunksize=100_000)
+
+
 def frequent_phrases(texts: DataFrame, longest: int = 4, least: int = 30, block: int = 16_000_000) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words that occur ``least`` times or more in a language, and the languages' words.
 
@@ -146,16 +199,16 @@ def frequent_phrases(texts: DataFrame, longest: int = 4, least: int = 30, block:
     texts = texts.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     relation = stored("words", texts.mapInArrow(_blocks(block), RELATION))
     totals = relation.groupBy("lang").agg(F.sum("n_words").alias("n"))
+    # A part gets at most as many phrases as there are words in a quarter of a block.
+    parts = 1 + 24 * (totals.agg(F.sum("n")).first()[0] or 0) // block
     found = []
     for size in range(1, longest + 1):
-        counts = relation.mapInArrow(_count_longer if size > 1 else _count_words, "lang string, block long, number long, n long, phrase string")
-        # A phrase has one row per block, so even the most common one is a short group.
-        total = F.sum("n").over(Window.partitionBy("lang", "phrase"))
-        frequent = stored(f"frequent-{size}", counts.withColumn("f", total).where(F.col("f") >= least).drop("n"))
-        found.append(frequent.groupBy("lang", "phrase").agg(F.max("f").alias("f")).withColumn("size", F.lit(size)))
-        if size < longest:
-            kept = relation.groupBy("block").cogroup(frequent.select("block", "number", "phrase").groupBy("block"))
-            relation = stored(f"relation-{size}", kept.applyInArrow(_keep(size > 1), RELATION))
+        sent = relation.mapInArrow(_send(size > 1, parts), "part long, block long, hashes binary, counts binary")
+        answers = sent.groupBy("part").applyInArrow(_answer(least), "part long, block long, bits binary")
+        kept = relation.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_keep(size > 1, parts), RELATION)
+        relation = stored(f"relation-{size}", kept)
+        counts = relation.mapInArrow(_count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
+        found.append(stored(f"frequent-{size}", counts.where(F.col("f") >= least).withColumn("size", F.lit(size))))
     phrases = found[0]
     for longer in found[1:]:
         phrases = phrases.unionByName(longer)
