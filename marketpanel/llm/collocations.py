@@ -45,7 +45,7 @@ def words_in_place(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
     begin, end = edges[::2], edges[1::2]
     offsets = np.concatenate([[0], np.cumsum(end - begin)]).astype(np.int64)
     words = pa.LargeStringArray.from_buffers(len(begin), pa.py_buffer(offsets), pa.py_buffer(data[letter])).dictionary_encode()
-    gaps = np.cumsum(np.diff(np.cumsum(kind == 2)[begin], prepend=0) > 0)
+    gaps = np.cumsum(np.diff(np.searchsorted(np.flatnonzero(kind == 2), begin), prepend=0) > 0)
     groups = np.full(len(begin) + int(gaps.max(initial=0)), -1, np.int32)
     groups[np.arange(len(begin)) + gaps] = words.indices.to_numpy()
     return groups, words.dictionary.view(pa.large_binary())
@@ -139,10 +139,10 @@ def _send(longer: bool, parts: int):
             hashes = relation.hashes()
             part, rest = (hashes % np.uint64(parts)).astype(np.int64), (hashes >> np.uint64(32)).astype(np.uint32)
             order, counts = np.argsort(part, kind="stable"), np.bincount(relation.numbers, minlength=len(hashes)).astype(np.uint32)
-            ends = np.cumsum(np.bincount(part, minlength=parts))[:-1]
-            packed = [pa.array([x.tobytes() for x in np.split(values[order], ends)], pa.binary()) for values in (rest, counts)]
-            block = pa.array(np.full(parts, relation.row["block"].as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts)), block, *packed], ["part", "block", "hashes", "counts"])
+            own, begin = np.unique(part[order], return_index=True)
+            packed = [pa.array([x.tobytes() for x in np.split(values[order], begin[1:])][: len(own)], pa.binary()) for values in (rest, counts)]
+            block = pa.array(np.full(len(own), relation.row["block"].as_py()))
+            yield pa.RecordBatch.from_arrays([pa.array(own), block, *packed], ["part", "block", "hashes", "counts"])
 
     return send
 
@@ -167,9 +167,10 @@ def _keep(longer: bool, parts: int):
     def keep(table: pa.Table, answers: pa.Table) -> pa.Table:
         (relation,) = _relations(table.combine_chunks().to_batches()[0], longer)
         part = (relation.hashes() % np.uint64(parts)).astype(np.int64)
-        sizes, bits = np.bincount(part, minlength=parts), dict(zip(answers["part"].to_pylist(), answers["bits"].to_pylist()))
-        often = np.zeros(len(part), bool)
-        often[np.argsort(part, kind="stable")] = np.concatenate([np.unpackbits(np.frombuffer(bits[p], np.uint8), count=n) for p, n in enumerate(sizes)])
+        own, sizes = np.unique(part, return_counts=True)
+        bits, often = dict(zip(answers["part"].to_pylist(), answers["bits"].to_pylist())), np.zeros(len(part), bool)
+        answered = [np.unpackbits(np.frombuffer(bits[p], np.uint8), count=n) for p, n in zip(own.tolist(), sizes)]
+        often[np.argsort(part, kind="stable")] = np.concatenate([np.zeros(0, bool), *answered])
         kept = np.flatnonzero(often)
         renamed, found = np.full(len(part), -1, np.int32), np.full(len(relation.groups), -1, np.int32)
         renamed[kept] = np.arange(len(kept), dtype=np.int32)
@@ -187,7 +188,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from table.to_batches(max_chunksize=100_000)
 
 
-def frequent_phrases(texts: DataFrame, longest: int = 4, least: int = 30, block: int = 16_000_000) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(texts: DataFrame, longest: int = 4, least: int = 30, block: int = 8_000_000) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words that occur ``least`` times or more in a language, and the languages' words.
 
     Returns (lang, phrase, size, f) and (lang, n).  ``texts`` has the columns lang and text.  A task
@@ -199,8 +200,8 @@ def frequent_phrases(texts: DataFrame, longest: int = 4, least: int = 30, block:
     texts = texts.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     relation = stored("words", texts.mapInArrow(_blocks(block), RELATION))
     totals = relation.groupBy("lang").agg(F.sum("n_words").alias("n"))
-    # A part gets at most as many phrases as there are words in a quarter of a block.
-    parts = 1 + 24 * (totals.agg(F.sum("n")).first()[0] or 0) // block
+    # The phrases sent to one part take about as much memory as a block.
+    parts = 1 + 4 * (totals.agg(F.sum("n")).first()[0] or 0) // block
     found = []
     for size in range(1, longest + 1):
         sent = relation.mapInArrow(_send(size > 1, parts), "part long, block long, hashes binary, counts binary")
@@ -215,7 +216,7 @@ def frequent_phrases(texts: DataFrame, longest: int = 4, least: int = 30, block:
     return phrases, totals
 
 
-def collocations(texts: DataFrame, longest: int = 4, least: int = 30, top: int = 2000, covered: int = 80, block: int = 16_000_000) -> DataFrame:
+def collocations(texts: DataFrame, longest: int = 4, least: int = 30, top: int = 2000, covered: int = 80, block: int = 8_000_000) -> DataFrame:
     """(lang, rank, phrase, a, l, r, n, score): the ``top`` phrases of each language whose words belong together.
 
     ``a`` counts a phrase, ``l`` and ``r`` its two parts at the cut where they belong together
