@@ -51,6 +51,15 @@ def words_in_place(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
     return groups, words.dictionary.view(pa.large_binary())
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers from -1 on, byte plane by byte plane, so that the many small ones compress well."""
+    return np.ascontiguousarray((numbers + 1).astype(np.uint32).view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def unpack(planes: pa.Buffer | bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.int32).ravel() - 1
+
+
 def merge_adjacent(groups: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Joins each phrase with the one that begins a place later.
 
@@ -75,7 +84,7 @@ def _blocks(size: int):
 
         def block(lang: str) -> pa.RecordBatch:
             groups, words = words_in_place(held.pop(lang))
-            columns = [pa.array([x]) for x in (lang, done, np.count_nonzero(groups >= 0), groups.tobytes())]
+            columns = [pa.array([x]) for x in (lang, done, np.count_nonzero(groups >= 0), pack(groups))]
             return pa.RecordBatch.from_arrays([*columns, _as_list(words)], ["lang", "block", "n_words", "groups", "phrases"])
 
         for batch in batches:
@@ -98,7 +107,7 @@ class Relation:
     """One block's relation, and the phrases that can be formed from it: its own, or those of one more word."""
 
     def __init__(self, row: dict, longer: bool):
-        self.row, self.groups = row, np.frombuffer(row["groups"].as_buffer(), np.int32)
+        self.row, self.groups = row, unpack(row["groups"].as_buffer())
         self.phrases = row["phrases"].values.view(pa.binary()).cast(pa.large_binary())
         self.places, self.numbers = np.flatnonzero(self.groups >= 0), self.groups[self.groups >= 0]
         self.pairs = None
@@ -138,9 +147,9 @@ def _send(longer: bool, parts: int):
         for relation in (r for batch in batches for r in _relations(batch, longer)):
             hashes = relation.hashes()
             part, rest = (hashes % np.uint64(parts)).astype(np.int64), (hashes >> np.uint64(32)).astype(np.uint32)
-            order, counts = np.argsort(part, kind="stable"), np.bincount(relation.numbers, minlength=len(hashes)).astype(np.uint32)
+            order, counts = np.argsort(part, kind="stable"), np.bincount(relation.numbers, minlength=len(hashes))
             own, begin = np.unique(part[order], return_index=True)
-            packed = [pa.array([x.tobytes() for x in np.split(values[order], begin[1:])][: len(own)], pa.binary()) for values in (rest, counts)]
+            packed = [pa.array([f(x) for x in np.split(values[order], begin[1:])][: len(own)], pa.binary()) for f, values in ((np.ndarray.tobytes, rest), (pack, counts))]
             block = pa.array(np.full(len(own), relation.row["block"].as_py()))
             yield pa.RecordBatch.from_arrays([pa.array(own), block, *packed], ["part", "block", "hashes", "counts"])
 
@@ -151,9 +160,9 @@ def _answer(least: int):
     """Which phrases of each block may be frequent, as bits in the order in which they were sent."""
 
     def answer(part: pa.Table) -> pa.Table:
-        sent = [np.concatenate([np.frombuffer(x, np.uint32) for x in part[name].to_pylist()]) for name in ("hashes", "counts")]
-        numbers, found = pd.factorize(sent[0])
-        often = (np.bincount(numbers, sent[1], minlength=len(found)) >= least)[numbers]
+        numbers, found = pd.factorize(np.concatenate([np.frombuffer(x, np.uint32) for x in part["hashes"].to_pylist()]))
+        counts = np.concatenate([unpack(x) for x in part["counts"].to_pylist()])
+        often = (np.bincount(numbers, counts, minlength=len(found)) >= least)[numbers]
         ends = np.cumsum([len(x) // 4 for x in part["hashes"].to_pylist()])[:-1]
         bits = [np.packbits(x).tobytes() for x in np.split(often, ends)]
         return pa.table({"part": part["part"], "block": part["block"], "bits": pa.array(bits, pa.binary())})
@@ -175,7 +184,7 @@ def _keep(longer: bool, parts: int):
         renamed, found = np.full(len(part), -1, np.int32), np.full(len(relation.groups), -1, np.int32)
         renamed[kept] = np.arange(len(kept), dtype=np.int32)
         found[relation.places] = renamed[relation.numbers]
-        columns = [table["lang"], table["block"], table["n_words"], pa.array([found.tobytes()]), _as_list(relation.texts(kept))]
+        columns = [table["lang"], table["block"], table["n_words"], pa.array([pack(found)]), _as_list(relation.texts(kept))]
         return pa.Table.from_arrays(columns, table.column_names)
 
     return keep
