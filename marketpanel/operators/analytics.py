@@ -55,13 +55,14 @@ def _since(df: DataFrame, as_of, days: int) -> DataFrame:
 # ---------------------------------------------------------------- views
 
 
-def price_analysis(assets: DataFrame, prices: DataFrame, metrics: DataFrame | None = None) -> DataFrame:
+def price_analysis(assets: DataFrame, prices: DataFrame, metrics: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every stored price row with its labels, that day's return and 30-day volatility.
 
     Orphan ids drop at the inner join.  Days without a metrics row (each
     asset's first) keep NULL metrics.  Without a stored ``metrics`` table the
     two metrics come from the same window pass as the metrics table, which
-    equals the left join to it without a second shuffle.
+    equals the left join to it without a second shuffle.  ``keep`` names
+    further price columns to carry, such as ``crypto_id``.
     """
     if metrics is None:
         rows = with_metrics_columns(prices)
@@ -74,7 +75,7 @@ def price_analysis(assets: DataFrame, prices: DataFrame, metrics: DataFrame | No
     return (
         rows.join(_labels(assets), "crypto_id")
         .select(
-            "symbol", "name", "date", "price_usd", "market_cap", "total_volume",
+            *keep, "symbol", "name", "date", "price_usd", "market_cap", "total_volume",
             "daily_return", "volatility_30d", F.lit(None).cast("int").alias("market_cap_rank"),
         )
         .orderBy(F.col("date").desc(), "symbol", "name")
