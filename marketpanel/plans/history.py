@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel.operators import history as H
-from marketpanel.plans.inputs import landed, prices
-from marketpanel.plans.sql_common import PRICES
+from marketpanel.operators.peers import correlated_peers as _peers
+from marketpanel.plans.inputs import landed, metrics, prices
+from marketpanel.plans.sql_common import METRICS, PRICES
 from marketpanel.session import new_run_dir
 from marketpanel.streaming.ingest import landed_day
 
@@ -85,3 +86,24 @@ b AS (SELECT *, p > short * (1 + 1e-9) AND p > long * (1 + 1e-9) AS bullish FROM
 SELECT crypto_id, symbol, name, count(*) FILTER (bullish) AS bullish_days,
        100 * coalesce(product(gain) FILTER (bullish AND gain IS NOT NULL), 1) AS strategy_value, 100 * arg_max(p, date) / arg_min(p, date) AS hold_value
 FROM b JOIN coins USING (crypto_id) GROUP BY crypto_id, symbol, name"""
+
+
+def correlated_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each asset of the market, the ten others whose daily returns move most closely with its own."""
+    t = landed(spark, folder)
+    returns = metrics(t).select("crypto_id", "date", "daily_return").join(t.coins.select("crypto_id"), "crypto_id", "left_semi")
+    place = new_run_dir(spark, "returns")
+    returns.write.parquet(place)
+    return _peers(spark.read.parquet(place))
+
+
+CORRELATED_PEERS_SQL = f"""WITH {METRICS},
+own AS (SELECT crypto_id, date, daily_return AS r FROM M SEMI JOIN coins USING (crypto_id)),
+pairs AS (
+  SELECT a.crypto_id, b.crypto_id AS peer_id, corr(a.r, b.r) AS correlation
+  FROM own a JOIN own b ON a.date = b.date AND a.crypto_id <> b.crypto_id
+  GROUP BY a.crypto_id, b.crypto_id
+  HAVING count(*) >= 30 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r)
+)
+SELECT crypto_id, CAST(row_number() OVER (PARTITION BY crypto_id ORDER BY round(correlation, 4) DESC, peer_id) AS INTEGER) AS peer_rank, peer_id, correlation
+FROM pairs QUALIFY peer_rank <= 10"""
