@@ -16,7 +16,7 @@ from marketpanel.plans.inputs import landed
 from marketpanel.plans.sql_common import METRICS, PRICES
 from marketpanel.session import new_run_dir
 from marketpanel.sources import files
-from marketpanel.streaming.ingest import incremental_price_load as _incremental
+from marketpanel.streaming.daily import DailyTables
 from marketpanel.streaming.ingest import stream_prices
 from marketpanel.streaming.store import PriceStore
 
@@ -139,17 +139,16 @@ SELECT coalesce(u.crypto_id, c.crypto_id) AS crypto_id,
 FROM coins c FULL OUTER JOIN upd u ON u.crypto_id = c.crypto_id"""
 
 
-def incremental_price_load(
-    spark: SparkSession, folder: str, out: str | None = None, batches_per_commit: int = 31
-) -> DataFrame:
-    """Apply the landed history by arrival day to a price store; return its price table.
+def incremental_price_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply the landed history one landing day after another; return the price table after the last.
 
-    A stored backlog is caught up ``batches_per_commit`` arrival days per
-    commit (a month by default); pass 1 to commit every day on its own.
+    ``DailyTables(spark, out)`` gives the price and metrics tables after any of the days.  Running
+    the job again applies only what has landed since.
     """
     t = landed(spark, folder)
-    store = PriceStore(spark, out or new_run_dir(spark, "incremental"))
-    return _incremental(t.raw_prices, store, batches_per_commit=batches_per_commit).prices()
+    tables = DailyTables(spark, out or new_run_dir(spark, "incremental"))
+    tables.apply(t.raw_prices)
+    return tables.prices()
 
 
 INCREMENTAL_PRICE_LOAD_SQL = LOAD_MARKET_TABLES_SQL
