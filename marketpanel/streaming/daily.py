@@ -50,22 +50,27 @@ def _deviation(returns: np.ndarray, rows: int) -> np.ndarray:
     return found
 
 
-def refresh(state: np.ndarray, first: int) -> np.ndarray:
-    """The state with its metrics computed anew from column ``first`` on."""
-    quoted = ~np.isnan(state[0])
-    before, rows = np.flatnonzero(quoted[:first])[-CONTEXT:], np.flatnonzero(quoted[first:]) + first
-    fresh = state.copy()
-    fresh[len(AMOUNTS) :, first:] = np.nan
-    if len(rows):
-        rows = np.append(before, rows)
-        price, volume = state[0, rows], state[2, rows].copy()
-        earlier = np.flatnonzero(quoted[: rows[0]] & ~np.isnan(state[2, : rows[0]]))
-        volume[0] = state[2, earlier[-1]] if np.isnan(volume[0]) and len(earlier) else volume[0]
-        volume = volume[np.maximum.accumulate(np.where(np.isnan(volume), 0, np.arange(len(volume))))]
-        returns = _change(price)
-        found = np.stack([returns, _deviation(returns, 7), _deviation(returns, 30), _change(volume)])
-        fresh[len(AMOUNTS) :, rows[len(before) :]] = found[:, len(before) :]
-    return fresh
+def refresh(state: np.ndarray, first: int, end: int) -> None:
+    """Computes the metrics of the columns from ``first`` to ``end``, the last quoted one, anew."""
+    quoted = ~np.isnan(state[0, :end])
+    before, rows = np.flatnonzero(quoted[max(0, first - 4 * CONTEXT) : first]) + max(0, first - 4 * CONTEXT), np.flatnonzero(quoted[first:]) + first
+    if len(before) < CONTEXT:  # many days are missing
+        before = np.flatnonzero(quoted[:first])
+    state[len(AMOUNTS) :, first:end] = np.nan
+    if not len(rows):
+        return
+    before = before[-CONTEXT:]
+    rows = np.concatenate([before, rows])
+    price, volume = state[0, rows], state[2, rows]
+    missing = np.isnan(volume)
+    if missing.any():
+        if missing[0]:
+            earlier = np.flatnonzero(quoted[: rows[0]] & ~np.isnan(state[2, : rows[0]]))
+            volume[0] = state[2, earlier[-1]] if len(earlier) else np.nan
+        volume = volume[np.maximum.accumulate(np.where(missing, 0, np.arange(len(volume))))]
+    returns, fresh = _change(price), rows[len(before) :]
+    for row, found in enumerate((returns, _deviation(returns, 7), _deviation(returns, 30), _change(volume)), len(AMOUNTS)):
+        state[row, fresh] = found[len(before) :]
 
 
 def fold_days(quotes: dict[str, np.ndarray], first_day: int, seqs: np.ndarray, state: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, list]:
@@ -75,26 +80,27 @@ def fold_days(quotes: dict[str, np.ndarray], first_day: int, seqs: np.ndarray, s
     """
     low, high = int(quotes["date"].min()), int(quotes["date"].max()) + 1
     start, end = (min(first_day, low), max(first_day + len(seqs), high)) if len(seqs) else (low, high)
-    wider = np.full((len(FIELDS), end - start), np.nan)
-    newest = np.full(end - start, np.iinfo(np.int64).min)
-    wider[:, first_day - start : first_day - start + len(seqs)], newest[first_day - start : first_day - start + len(seqs)] = state, seqs
-    state, changes = wider, []
+    own = slice(first_day - start, first_day - start + len(seqs))
+    wider, newest = np.full((len(FIELDS), end - start), np.nan), np.full(end - start, np.iinfo(np.int64).min)
+    wider[:, own], newest[own] = state, seqs
+    state, changes, reach = wider, [], own.stop
     days, begins = np.unique(quotes["landing_day"], return_index=True)
     for day, begin, until in zip(days, begins, [*begins[1:], len(quotes["date"])]):
         at, seq = quotes["date"][begin:until] - start, quotes["seq"][begin:until]
         newer = seq > newest[at]
         if newer.any():
-            at, before = at[newer], state
-            newest[at] = seq[newer]
-            state = state.copy()
+            at = at[newer]
+            first, reach = at.min(), max(reach, at.max() + 1)
+            newest[at], before = seq[newer], state[:, first:reach].copy()
             for row, name in enumerate(AMOUNTS):
                 state[row, at] = quotes[name][begin:until][newer]
-            state = refresh(state, at.min())
             # A quote without a price keeps its date out of the table.
-            state[:, np.isnan(state[0])] = np.nan
-            same = (state == before) | (np.isnan(state) & np.isnan(before))
-            differs = np.flatnonzero(~same.all(axis=0))
-            changes.append((day, differs + start, state[:, differs]))
+            state[:, at[np.isnan(state[0, at])]] = np.nan
+            refresh(state, first, reach)
+            now = state[:, first:reach]
+            differs = np.flatnonzero(((now != before) & ~(np.isnan(now) & np.isnan(before))).any(axis=0))
+            if len(differs):
+                changes.append((day, differs + first + start, now[:, differs]))
     return start, newest, state, changes
 
 
@@ -146,6 +152,8 @@ class DailyTables:
         amounts = [F.col(c).alias(name) for c, name in zip(("price", "market_cap", "volume"), AMOUNTS)]
         last = quotes.groupBy("crypto_id", "date", "landing_day").agg(F.max(F.struct("seq", *amounts)).alias("quote"))
         last = last.select("crypto_id", F.unix_date("landing_day").alias("landing_day"), F.unix_date("date").alias("date"), "quote.*")
+        # Folding takes long for its few bytes, so Spark must not merge these partitions.
+        last = last.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), "crypto_id")
         latest = self.tables.latest()
         carried = latest.read("folded") if latest else self.spark.createDataFrame([], FOLDED)
         carried = carried.where("date is null").select("crypto_id", "first_day", "seqs", "state")
