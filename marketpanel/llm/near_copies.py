@@ -12,8 +12,10 @@ joined exactly.  With shingles ordered from rare to common, two texts that match
 the first fifth of the longer text and the first ninth of the shorter one (for 0.8), which leaves
 out the template.  Any order gives the same matches; a good one gives few pairs to compare.
 
-Two texts match if the shingles that align in order make up 0.8 or more of all their shingles.
-The alignment looks only at a band of position shifts; no match of that similarity leaves it.
+Two texts match if the words that align in order make up 0.8 or more of all their words.  Shared
+shingles that keep their order pin the alignment down; between them, words align at the shift of the
+shingles on either side.  The alignment looks only at a band of shifts; no match leaves it.  A changed
+word spoils five shingles but only itself, so light edits all over a text do not hide a copy.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ MINIMA = 3
 BLOCK = 1 << 15
 #: Counters that tell common shingles from rare ones, each for all shingles with the same low bits.
 COUNTERS = 1 << 18
+#: So many text keys, about 40 MB, are sent to all tasks to pick their texts; more are joined.
+KEYS = 500_000
 _FACTORS = np.random.default_rng(5).integers(0, 2**63, (SKETCHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 #: White space separates words; A-Z count as lower case.
@@ -46,14 +50,22 @@ _FOLD[65:91] = np.arange(97, 123)
 _FOLD[9:14] = 32
 
 
-def labelled_shingles(data: np.ndarray) -> np.ndarray:
-    """A hash for each run of five words and the number of equal runs before it."""
+def word_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of each word."""
     text = np.concatenate([[np.uint8(32)], _FOLD[data], [np.uint8(32)]])
     letter = text != 32
     begin, end = np.flatnonzero(letter[1:] & ~letter[:-1]) + 1, np.flatnonzero(letter[:-1] & ~letter[1:]) + 1
-    if len(begin) < WORDS:
+    return SubstringHashes(text).of(begin, end) if len(begin) else np.zeros(0, np.uint64)
+
+
+def labelled_shingles(data: np.ndarray) -> np.ndarray:
+    """A hash for each run of five words and the number of equal runs before it."""
+    return shingles_of(word_hashes(data))
+
+
+def shingles_of(word: np.ndarray) -> np.ndarray:
+    if len(word) < WORDS:
         return np.zeros(0, np.uint64)
-    word = SubstringHashes(text).of(begin, end)
     n = len(word) - WORDS + 1
     run = word[:n].copy()
     for k in range(1, WORDS):
@@ -85,27 +97,47 @@ def order_sketches(shingles: np.ndarray) -> np.ndarray:
     return found
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Shingles that align in order, as a share of all; 0 if that is surely below ``least``."""
+def rising(values: list[int]) -> list[int]:
+    """The places of a longest rising sequence."""
+    ends, tails, before = [], [], []
+    for at, value in enumerate(values):
+        k = bisect_left(ends, value)
+        before.append(tails[k - 1] if k else -1)
+        ends[k : k + 1], tails[k : k + 1] = [value], [at]
+    found, at = [], tails[-1] if tails else -1
+    while at >= 0:
+        found.append(at)
+        at = before[at]
+    return found[::-1]
+
+
+def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float, shingles: tuple[np.ndarray, np.ndarray] | None = None) -> float:
+    """Words that align in order, as a share of all words of both texts; 0 if that is surely below ``least``.
+
+    ``a`` and ``b`` are word hashes; their ``shingles`` are computed if they are not given.
+    """
     total = len(a) + len(b)
     need = least * total / (1 + least)  # that many must align
-    if min(len(a), len(b)) < need - 1e-9:
+    if min(len(a), len(b)) < max(need - 1e-9, WORDS):
         return 0.0
-    order = np.argsort(b)
-    at = np.minimum(np.searchsorted(b, a, sorter=order), len(b) - 1)
-    partner = order[at]
-    same = (b[partner] == a) & (np.abs(partner - np.arange(len(a))) <= total - 2 * need + 1e-9)
-    partner = partner[same]
-    if len(partner) < need - 1e-9:
+    x, y = shingles or (shingles_of(a), shingles_of(b))
+    order = np.argsort(y)
+    partner = order[np.minimum(np.searchsorted(y, x, sorter=order), len(y) - 1)]
+    at = np.flatnonzero((y[partner] == x) & (np.abs(partner - np.arange(len(x))) <= total - 2 * need + 1e-9))
+    partner = partner[at]
+    if (partner[1:] < partner[:-1]).any():
+        kept = rising(partner.tolist())
+        at, partner = at[kept], partner[kept]
+    if not len(at):
         return 0.0
-    length = len(partner)
-    if (partner[1:] < partner[:-1]).any():  # the longest rising sequence is the alignment
-        ends: list[int] = []
-        for x in partner.tolist():
-            k = bisect_left(ends, x)
-            ends[k : k + 1] = [x]
-        length = len(ends)
-    return length / (total - length)
+    # Each word lies after one shared shingle and before the next; it aligns at the shift of either.
+    place, shift = np.arange(len(a)), partner - at
+    last = np.searchsorted(at, place, side="right") - 1
+    after, before = place + shift[np.maximum(last, 0)], place + shift[np.minimum(last + 1, len(at) - 1)]
+    same = [(to >= 0) & (to < len(b)) & (b[np.clip(to, 0, len(b) - 1)] == a) for to in (after, before)]
+    to = np.where(same[0], after, before)[same[0] | same[1]]
+    aligned = np.count_nonzero(to[1:] > np.maximum.accumulate(to)[:-1]) + 1
+    return aligned / (total - aligned)
 
 
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,15 +156,16 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _matching(least: float):
     def matching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hub, hub_shingles = None, np.zeros(0, np.uint64)
+        hub, hub_words, hub_shingles = None, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
         for batch in batches:
             (starts, texts), (hub_starts, hub_texts) = text_buffers(batch.column(2)), text_buffers(batch.column(3))
             hubs, kept = batch.column(1).to_pylist(), []
             for i in range(len(batch)):
                 if hubs[i] != hub:
-                    hub, hub_shingles = hubs[i], labelled_shingles(hub_texts[hub_starts[i] : hub_starts[i + 1]])
-                own = labelled_shingles(texts[starts[i] : starts[i + 1]])
-                if aligned_similarity(own, hub_shingles, least) >= least - 1e-9:
+                    hub, hub_words = hubs[i], word_hashes(hub_texts[hub_starts[i] : hub_starts[i + 1]])
+                    hub_shingles = shingles_of(hub_words)
+                own = word_hashes(texts[starts[i] : starts[i + 1]])
+                if aligned_similarity(own, hub_words, least, (shingles_of(own), hub_shingles)) >= least - 1e-9:
                     kept.append(i)
             yield batch.select([0, 1]).take(pa.array(kept, pa.int64()))
 
@@ -212,9 +245,13 @@ def near_copy_roots(texts: DataFrame, similarity: float = 0.8, rounds: int = 2)
     keyed = texts.select(text_key(F.col("text")).alias("of"), "text").where("text is not null")
     sketches = members = stored("members-0", keyed.mapInArrow(_sketch_rows, "of struct<key: long, check: int>, sketch long").distinct())
 
+    def texts_of(keys: DataFrame) -> DataFrame:
+        """One row (of, text) for each key; other texts stay where they lie, unless there are too many keys."""
+        return keyed.join(F.broadcast(keys) if keys.count() <= KEYS else keys, "of", "left_semi").dropDuplicates(["of"])
+
     def matches(name: str, pairs: DataFrame) -> DataFrame:
-        needed = pairs.select("of").unionByName(pairs.select(F.col("hub").alias("of"))).distinct()
-        found = stored(f"texts-{name}", keyed.dropDuplicates(["of"]).join(needed, "of"))
+        needed = stored(f"needed-{name}", pairs.select("of").unionByName(pairs.select(F.col("hub").alias("of"))).distinct())
+        found = stored(f"texts-{name}", texts_of(needed))
         both = pairs.join(found, "of").join(found.select(F.col("of").alias("hub"), F.col("text").alias("hub_text")), "hub")
         both = both.select("of", "hub", "text", "hub_text")
         return stored(f"links-{name}", both.mapInArrow(_matching(similarity), "of struct<key: long, check: int>, hub struct<key: long, check: int>"))
@@ -240,8 +277,8 @@ def near_copy_roots(texts: DataFrame, similarity: float = 0.8, rounds: int = 2)
     home = F.xxhash64(F.coalesce("root", "of")).alias("home")
     placed = stored("placed", sketches.join(roots.withColumnRenamed("node", "of"), "of", "left").select("of", "sketch", home))
     several = stored("several", placed.groupBy("sketch").agg(F.min("home").alias("a"), F.max("home").alias("b")).where("a != b").select("sketch"))
-    unsettled = placed.join(several, "sketch").select("of", "home").distinct()
-    unsettled = stored("unsettled", keyed.dropDuplicates(["of"]).join(unsettled, "of").select("of", "home", "text"))
+    open_ = stored("open", placed.join(several, "sketch").select("of", "home").distinct())
+    unsettled = stored("unsettled", texts_of(open_.select("of")).join(open_, "of").select("of", "home", "text"))
     pairs = stored("pairs-open", _open_pairs(unsettled, stored, similarity))
     return stored("roots", connected_components(links.unionByName(matches("open", pairs))))
 
