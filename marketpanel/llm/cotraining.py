@@ -7,7 +7,7 @@ sample calibrates both views and weighs them against each other; the result scor
 
 All unlabelled documents take part, whatever their number: they are scored where they lie, and only
 the number of good and bad ones for each slot is gathered.  These counts give a view its first
-weights, which the labelled sample, bounded and drawn by a hash of the text, then corrects.
+weights, which the labelled sample, which is bounded, then corrects.
 """
 
 from __future__ import annotations
@@ -162,9 +162,9 @@ class CoTrained:
 
 
 def _sample(rows: DataFrame, most: int) -> DataFrame:
-    """About ``most`` rows, chosen by a hash of the text."""
+    """About ``most`` rows; each copy of a text is drawn by itself, so many copies do not come together."""
     share = min(1.0, most / max(rows.count(), 1))
-    return rows.where(F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_000)) < int(share * 1e6) + 1)
+    return rows.where(F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1_000_000)) < int(share * 1e6) + 1)
 
 
 def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

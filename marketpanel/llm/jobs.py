@@ -63,11 +63,17 @@ def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality of each document, learned from the labelled ones; toxic documents count as bad."""
+def quality_scores(spark: SparkSession, folder: str, labelled: int = 12_000) -> DataFrame:
+    """Quality of each document, learned from about ``labelled`` of the labels; toxic documents count as bad.
+
+    The labels are drawn first, so that few enough go to every task and no text is moved to meet
+    them.  All other documents take part as unlabelled ones.
+    """
     labels = _table(spark, folder, "labels").groupBy("doc_id").agg((F.min("quality") == 1).alias("fine"), (F.max("toxic") == 0).alias("harmless"))
+    share = min(1.0, labelled / max(labels.count(), 1))
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1e6) + 1)
     documents = _table(spark, folder, "documents")
-    model = co_train(documents.join(labels, "doc_id", "left"), F.col("fine") & F.col("harmless"))
+    model = co_train(documents.join(F.broadcast(drawn), "doc_id", "left"), F.col("fine") & F.col("harmless"))
     return score_quality(documents, model).select("doc_id", "text_score", "metadata_score", "score", "kept")
 
 

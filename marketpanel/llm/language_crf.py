@@ -11,7 +11,6 @@ single-language lines alone would teach that languages never mix.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +29,6 @@ SLICE = 1 << 16
 BATCH = 1 << 21
 #: Words that one step of the scan covers in each of the chunks it runs side by side.
 CHUNK = 256
-LETTER = re.compile(r"[^\W\d_]")
 RESULT = "struct<lang_pred: string, score: double, certainty: double, runs: array<struct<lang: string, words: int>>>"
 
 #: Lower-case letters and all bytes beyond ASCII stay; everything else separates words.
@@ -204,7 +202,7 @@ class LanguageTagger:
         return pa.concat_arrays(parts) if parts else self._label([], with_runs)
 
     def _label(self, texts: list[str | None], with_runs: bool) -> pa.Array:
-        usable = [bool(text and LETTER.search(text)) for text in texts]
+        usable = [any(map(str.isalpha, text or "")) for text in texts]
         text, found = self.word_probabilities([t.encode() if ok else b"" for t, ok in zip(texts, usable, strict=True)])
         k, n = len(self.languages), np.maximum(np.bincount(text, minlength=len(texts)), 1)
         mean = np.stack([np.bincount(text, found[:, c], len(texts)) for c in range(k)], 1) / n[:, None]
@@ -266,6 +264,7 @@ def identify_language(texts: DataFrame, tagger: LanguageTagger, with_runs: bool
     def label(text: pa.Array) -> pa.Array:
         return tagger.label(text, with_runs)
 
-    found = texts.withColumn("_found", F.arrow_udf(label, RESULT)("text"))
+    # Spark copies a deterministic function into each filter on its result, and would label texts twice.
+    found = texts.withColumn("_found", F.arrow_udf(label, RESULT).asNondeterministic()("text"))
     names = ("lang_pred", "score", "certainty", "runs") if with_runs else ("lang_pred", "score", "certainty")
     return found.withColumns({name: F.col(f"_found.{name}") for name in names}).drop("_found")
