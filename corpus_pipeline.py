@@ -23,34 +23,55 @@ from marketpanel.session import new_run_dir, use_utc
 PASSAGE = 250
 
 
+#: The columns that stages work on.  Others are set aside under another name, as operators add columns.
+USED = ("doc_id", "text", "lang")
+
+
+def _aside(name: str) -> str:
+    return name if name in USED else f"_own_{name}"
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    return docs.select(*[F.col(name).alias(_aside(name)) for name in docs.columns])
+
+
+def _restore(found: DataFrame, docs: DataFrame) -> DataFrame:
+    return found.select(*[F.col(_aside(name)).alias(name) for name in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without a language: no letters, or words that fit no language.
 
-    Texts that mix languages stay, however many they mix.  A missing ``lang`` is filled in.
+    Texts that mix languages stay, however many they mix.  A missing ``lang`` is filled in.  If no
+    document says its language, there is nothing to learn from, and all stay as they are.
     """
-    found = identify_language(docs, train_tagger(docs), with_runs=False).where("lang_pred != 'und' and certainty >= 0.4")
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    tagger = train_tagger(docs)
+    if tagger.languages == ["und"]:
+        return docs
+    found = identify_language(_set_aside(docs), tagger, with_runs=False).where("lang_pred != 'und' and certainty >= 0.4")
+    return _restore(found.withColumn("lang", F.coalesce("lang", "lang_pred")), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of each group of near copies."""
-    found = near_copy_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("group_id")))
-    return found.dropDuplicates(["group_key"]).select(docs.columns)
+    found = near_copy_groups(_set_aside(docs)).where(F.col("doc_id").eqNullSafe(F.col("group_id")))
+    return _restore(found.dropDuplicates(["group_key"]), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes passages that occur more than once, and documents of which nothing is left."""
-    found = remove_repeats(docs, length=PASSAGE)
+    found = remove_repeats(_set_aside(docs), length=PASSAGE)
     # A cut can split a character; what is left of it goes too.
-    text = F.translate(F.make_valid_utf8(F.col("remaining").cast("string")), "�", "")
+    text = F.translate(F.make_valid_utf8(F.col("remaining").cast("string")), "\ufffd", "")
     found = found.withColumn("text", F.when(F.size("removed") > 0, text).otherwise(F.col("text")))
-    return found.where("size(removed) = 0 or trim(text) != ''").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    kept = _restore(found.where("size(removed) = 0 or trim(text) != ''"), docs)
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more is benchmark text."""
-    found = find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.withColumn("n_hit", covered(F.col("hits"))).where(~spoiled()).select(docs.columns)
+    found = find_items(_set_aside(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _restore(found.withColumn("n_hit", covered(F.col("hits"))).where(~spoiled()), docs)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
