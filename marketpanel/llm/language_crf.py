@@ -58,12 +58,27 @@ def word_features(data: np.ndarray) -> Features:
     for order in range(2, max(ORDERS) + 1):
         value = value * np.uint32(0x01000193) ^ wide[used + order - 1]
         if order in ORDERS:
-            slots.append(((value * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.int64))
+            slots.append(((value * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.uint16))
     first = np.searchsorted(used, begin - 1)
-    whole = (SubstringHashes(text).of(begin, end) >> np.uint64(48)).astype(np.int64) if len(begin) else begin
+    whole = (SubstringHashes(text).of(begin, end) >> np.uint64(48)).astype(np.uint16) if len(begin) else np.zeros(0, np.uint16)
     return Features(begin - 1, first, slots, whole)
 
 
+def line_features(lines: list[bytes]) -> Features:
+    """Features of lines laid end to end, computed for some of them at a time."""
+    ends = np.cumsum([len(x) for x in lines])
+    groups = np.flatnonzero(np.diff(ends // SLICE, prepend=-1))
+    parts, at, positions = [], 0, 0
+    for a, b in zip(groups, [*groups[1:], len(lines)]):
+        data = np.frombuffer(b"".join(lines[a:b]), np.uint8)
+        part = word_features(data)
+        parts.append(Features(part.begin + at, part.first + positions, part.slots, part.whole))
+        at, positions = at + len(data), positions + len(part.slots[0])
+    join = lambda arrays: np.concatenate(list(arrays))
+    slots = [join(p.slots[i] for p in parts) for i in range(len(ORDERS))]
+    return Features(join(p.begin for p in parts), join(p.first for p in parts), slots, join(p.whole for p in parts))
+
+
 def _normal(x: np.ndarray) -> np.ndarray:
     return x / x.sum(-1, keepdims=True)
 
@@ -145,7 +160,7 @@ class LanguageTagger:
     def fit(self, texts: list[list[tuple[int, str]]], rounds: int = 40, rate: float = 0.3) -> None:
         """``texts``: each a list of (language index, line).  Ascends the likelihood of all labels."""
         lines = [(language, f"{line}\n".encode(), i == 0) for text in texts for i, (language, line) in enumerate(text)]
-        f = word_features(np.frombuffer(b"".join(x[1] for x in lines), np.uint8))
+        f = line_features([x[1] for x in lines])
         line = np.searchsorted(np.cumsum([len(x[1]) for x in lines]), f.begin, side="right")
         gold = np.eye(len(self.languages))[np.array([x[0] for x in lines])[line]]
         text = np.cumsum([x[2] for x in lines])[line]

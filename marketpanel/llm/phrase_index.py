@@ -87,7 +87,12 @@ def find_items(texts: DataFrame, items: DataFrame, window: int = 13, rarest: int
     aligned = spark.read.parquet(f"{folder}/postings").join(rare, "term").withColumn("start", F.col("position") - F.col("offset"))
 
     # A window needs all of its rarest terms; an item shorter than that has fewer.
-    shared = aligned.groupBy("item", "of", "start").agg(F.count("*").alias("agree")).join(items, "item").where(F.col("agree") >= F.least(F.lit(rarest), "n"))
+    agreed = aligned.groupBy("item", "of", "start").agg(F.count("*").alias("agree")).join(items.select("item", "n"), "item").where(F.col("agree") >= F.least(F.lit(rarest), "n"))
+    agreed.select("item", "of", "start").write.parquet(f"{folder}/agreed")
+    agreed = spark.read.parquet(f"{folder}/agreed")
+    # Only the texts that may hold an item are moved to meet it.
+    held_by = agreed.select("of").distinct()
+    keyed, shared = keyed.join(_small(held_by, held_by.count()), "of", "left_semi"), agreed.join(items, "item")
     places = shared.select("of", "item_id", "start", F.col("words").alias("item_words"), F.least(F.lit(window), "n").alias("need"))
     found = keyed.join(places, "of").select("of", "item_id", _ranges(F.col("words"), F.col("start"), F.col("item_words"), F.col("need")).alias("ranges"))
     exact = found.where(F.size("ranges") > 0).distinct().groupBy("of").agg(
