@@ -1,15 +1,19 @@
 """Main text of web pages, from the container that a host's pages agree on.
 
-Each page's containers are scored by how much of the page's running text they hold; how little else
-they hold only decides between equals, as asides are left out anyway.  The scores are votes for the
-container's generalised path, such as ``html/body/div.story/article``, and are summed per host.
-Each page is then read again at its host's winning path.  A page that has clearly more running text
-elsewhere, as on a host with several layouts, uses its own best container.
+Pages report how much of their text stands directly at each generalised path, such as
+``html/body/div.story/article``.  Over all pages of a host, text that says the same on many of them
+or consists of links is boilerplate, whatever its name.  Each container is then scored by the running
+text inside it, less the boilerplate, and the best one is the host's winning path.  Each page is read
+again there.  A page that has clearly more running text elsewhere, as on a host with several layouts,
+uses its own best container.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
+from collections.abc import Collection
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -19,20 +23,25 @@ from pyspark.sql import functions as F
 from marketpanel.llm.url_filter import url_parts
 from marketpanel.session import new_run_dir
 
-#: Hosts' winning paths are broadcast up to this many, and joined beyond it.
-BROADCAST_HOSTS = 200_000
+#: Hosts' paths are broadcast up to so many characters, and joined beyond it.
+BROADCAST_CHARACTERS = 32_000_000
 #: Share of a page's running text that its host's winning path must hold to be used.
 ENOUGH = 0.8
+#: Text is boilerplate if no more than half of so many different pages, or more, have their own there.
+LEAST_PAGES = 3
+#: Containers nested deeper share the path of the one at this depth.
+DEEPEST = 60
 
-#: Comments, declarations, elements whose content is not markup, and tags.
+#: Comments, declarations, elements whose content is not markup, and tags.  A tag ends before the next
+#: ``<``, so that one without an end is not searched for through the rest of the page.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|iframe|svg|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(script|style|noscript|template|textarea|title|iframe|svg|object)\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^<>]*+>"
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>",
     re.IGNORECASE | re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"""([a-z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""(?<![a-z-])([a-z-]++)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: Tags that run along inside a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -63,33 +72,44 @@ class Page:
 
     def __init__(self, html: str):
         self.paths, self.parents, self.aside = [""], [0], [False]
-        self.blocks: list[tuple[int, str]] = []
+        #: Container, text and how many of its characters are links.
+        self.blocks: list[tuple[int, str, int]] = []
         stack: list[tuple[str, int]] = []
         text: list[str] = []
-        articles = at = 0
+        depth, is_open = [0], Counter()
+        linked = at = 0
+        in_link = False
 
         def flush() -> None:
+            nonlocal linked, in_link
             if text and (words := unescape("".join(text)).split()):
-                self.blocks.append((stack[-1][1] if stack else 0, " ".join(words)))
+                self.blocks.append((stack[-1][1] if stack else 0, " ".join(words), linked))
             text.clear()
+            linked, in_link = 0, False
 
         def close(tag: str) -> None:
-            nonlocal articles
             while True:
                 name, _ = stack.pop()
-                articles -= name == "article"
+                is_open[name] -= 1
                 if name == tag:
                     return
 
+        def open_(tag: str, container: int) -> None:
+            stack.append((tag, container))
+            is_open[tag] += 1
+
         for found in MARKUP.finditer(html):
             text.append(html[at : found.start()])
+            linked += len(text[-1].strip()) if in_link else 0
             at = found.end()
             tag = (found[3] or "").lower()
+            if tag == "a":
+                in_link = not found[2]
             if not tag or tag in INLINE:
                 continue
             flush()
             if found[2]:
-                if any(name == tag for name, _ in stack):
+                if is_open[tag]:
                     close(tag)
                 continue
             if tag in EMPTY:
@@ -100,31 +120,51 @@ class Page:
             attributes = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(found[4])} if "=" in found[4] else {}
             names = " ".join(attributes.get(k, "") for k in ("class", "id", "role"))
             parent = stack[-1][1] if stack else 0
-            aside = self.aside[parent] or _is_aside(tag, names, articles > 0) or attributes.get("aria-hidden") == "true"
-            articles += tag == "article"
+            aside = self.aside[parent] or _is_aside(tag, names, is_open["article"] > 0) or attributes.get("aria-hidden") == "true"
             if tag == "p" and aside == self.aside[parent]:
-                stack.append((tag, parent))  # a paragraph is text of its container
+                open_(tag, parent)  # a paragraph is text of its container
                 continue
-            classes = sorted({re.sub("[0-9]+", "", c) for c in attributes.get("class", "").lower().split()} - {""})
-            self.paths.append("/".join(filter(None, [self.paths[parent], ".".join([tag, *classes])])))
+            classes = sorted({re.sub("[0-9/]+", "", c) for c in attributes.get("class", "").lower().split()} - {""})
+            path = self.paths[parent]
+            self.paths.append(path if depth[parent] == DEEPEST else "/".join(filter(None, [path, ".".join([tag, *classes])])))
+            depth.append(min(depth[parent] + 1, DEEPEST))
             self.parents.append(parent)
             self.aside.append(aside)
-            stack.append((tag, len(self.paths) - 1))
+            open_(tag, len(self.paths) - 1)
         text.append(html[at:])
         flush()
 
-    def scores(self) -> dict[str, tuple[float, float]]:
-        """By path: the share of the page's running text inside, and its share of all text there."""
+    def own_texts(self) -> list[dict]:
+        """By path: what stands directly there, asides left out."""
+        found: dict[str, list[tuple[str, int]]] = defaultdict(list)
+        for at, text, linked in self.blocks:
+            if not self.aside[at]:
+                found[self.paths[at]].append((text, linked))
+        size = {path: sum(len(text) for text, _ in own) for path, own in found.items()}
+        every, page = sum(size.values()), _digest(text for own in found.values() for text, _ in own)
+        return [
+            {"path": path, "share": size[path] / every, "linked": sum(n for _, n in own) / every, "text": _digest(text for text, _ in own), "page": page}
+            for path, own in found.items()
+        ]
+
+    def scores(self, boilerplate: Collection[str] = ()) -> dict[str, tuple[float, float]]:
+        """By path: the share of the page's running text inside, and its share of all text there.
+
+        A page that has nothing but boilerplate keeps it as its running text.
+        """
         good, every = [0] * len(self.paths), [0] * len(self.paths)
-        for at, text in self.blocks:
+        for at, text, _ in self.blocks:
             every[at] += len(text)
-            good[at] += 0 if self.aside[at] else len(text)
+            good[at] += 0 if self.aside[at] or self.paths[at] in boilerplate else len(text)
         for at in range(len(self.paths) - 1, 0, -1):
             good[self.parents[at]] += good[at]
             every[self.parents[at]] += every[at]
+        if boilerplate and not good[0]:
+            return self.scores()
         found: dict[str, tuple[int, int]] = {}
         for at, path in enumerate(self.paths):
-            if good[at]:
+            # Containers inside one of the same path are part of it.
+            if good[at] and (at == 0 or self.paths[self.parents[at]] != path):
                 own, total = found.get(path, (0, 0))
                 found[path] = own + good[at], total + every[at]
         # Of containers with equal content, the innermost is the better description.
@@ -135,22 +175,62 @@ class Page:
         inside = [False] * len(self.paths)
         for at, own in enumerate(self.paths):
             inside[at] = own == path or at > 0 and inside[self.parents[at]]
-        return " ".join(text for at, text in self.blocks if inside[at] and not self.aside[at])
+        return " ".join(text for at, text, _ in self.blocks if inside[at] and not self.aside[at])
+
+
+def _digest(texts) -> int:
+    """64 bits that stand for some texts."""
+    found = blake2b(digest_size=8)
+    for text in texts:
+        found.update(text.encode("utf-8", "replace") + b"\n")
+    return int.from_bytes(found.digest(), signed=True)
 
 
-def _votes(html: pd.Series) -> pd.Series:
-    return html.map(lambda page: [{"path": k, "share": share, "purity": purity} for k, (share, purity) in Page(page or "").scores().items()])
+def _own_texts(html: pd.Series) -> pd.Series:
+    return html.map(lambda page: Page(page or "").own_texts())
 
 
-def _read(html: pd.Series, path: pd.Series) -> pd.Series:
-    def read(page: str | None, path: str | None) -> str:
+def _read(html: pd.Series, path: pd.Series, boilerplate: pd.Series) -> pd.Series:
+    def read(page: str | None, path: str | None, boilerplate: Collection[str] | None) -> str:
         parsed = Page(page or "")
-        scores = parsed.scores()
+        scores = parsed.scores(frozenset(boilerplate if boilerplate is not None else ()))
         if path in scores and scores[path][0] >= ENOUGH:
             return parsed.text(path)
         return parsed.text(max(scores, key=lambda k: (scores[k], k))) if scores else ""
 
-    return pd.Series([read(*x) for x in zip(html, path, strict=True)], dtype=object)
+    return pd.Series([read(*x) for x in zip(html, path, boilerplate, strict=True)], dtype=object)
+
+
+def host_paths(pages: DataFrame) -> DataFrame:
+    """(_host, path, boilerplate): each host's winning path, and the paths of its boilerplate.
+
+    ``pages`` has the columns _host and html.  Boilerplate is text at a path where at most half of the
+    host's different pages have a text of their own, or where most of it is links.  Main headings are
+    never boilerplate, nor is text that makes up half of the pages it stands on.
+    """
+    spark = pages.sparkSession
+    own = F.pandas_udf(_own_texts, "array<struct<path: string, share: double, linked: double, text: long, page: long>>")
+    at = pages.select("_host", F.explode(own("html")).alias("own")).select("_host", "own.*")
+    summed = at.groupBy("_host", "path").agg(
+        F.round(F.sum("share"), 6).alias("share"), F.round(F.sum("linked"), 6).alias("linked"), F.count("*").alias("n"),
+        F.approx_count_distinct("text").alias("texts"), F.approx_count_distinct("page").alias("different"),
+    )
+    repeated = (F.col("different") >= LEAST_PAGES) & (2 * F.col("texts") <= F.col("different"))
+    is_heading = F.col("path").rlike(r"(^|/)h1(\.[^/]*)?$")
+    boilerplate = (repeated | (2 * F.col("linked") > F.col("share"))) & (2 * F.col("share") < F.col("n")) & ~is_heading
+    folder = new_run_dir(spark, "page-paths")
+    summed.select("_host", "path", "share", boilerplate.alias("boilerplate")).write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
+
+    steps = F.split("path", "/")
+    inside = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/")))
+    value = F.when(F.col("boilerplate"), -F.col("share")).otherwise(F.col("share"))
+    scored = texts.select("_host", F.explode(inside).alias("path"), value.alias("value")).groupBy("_host", "path").agg(F.round(F.sum("value"), 4).alias("value"))
+    # Of containers with equal scores, the innermost is the better description.
+    best = scored.groupBy("_host").agg(F.max_by("path", F.struct("value", F.size(F.split("path", "/")), "path")).alias("path"))
+    named = texts.where("boilerplate").groupBy("_host").agg(F.collect_set("path").alias("boilerplate"))
+    best.join(named, "_host", "left").write.parquet(f"{folder}/winners")
+    return spark.read.parquet(f"{folder}/winners")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -160,13 +240,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     page order by one space.  ``text`` is empty for a null or empty page and where there is no
     article.  Pages without a usable URL vote as one host.
     """
-    spark = pages.sparkSession
     hosted = pages.withColumn("_host", url_parts(F.col("url"))[0])
-    votes = hosted.select("_host", F.explode(F.pandas_udf(_votes, "array<struct<path: string, share: double, purity: double>>")("html")).alias("vote"))
-    totals = votes.groupBy("_host", "vote.path").agg(*[F.round(F.sum(f"vote.{name}"), 6).alias(name) for name in ("share", "purity")])
-    folder = new_run_dir(spark, "page-paths")
-    totals.groupBy("_host").agg(F.max_by("path", F.struct("share", "purity", "path")).alias("_path")).write.parquet(folder)
-    winners = spark.read.parquet(folder)
-    if winners.count() <= BROADCAST_HOSTS:
+    winners = host_paths(hosted.select("_host", "html")).select("_host", F.col("path").alias("_path"), F.col("boilerplate").alias("_boilerplate"))
+    size = F.length("_host") + F.length("_path") + F.coalesce(F.length(F.array_join("_boilerplate", "/")), F.lit(0)) + 50
+    if (winners.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_CHARACTERS:
         winners = F.broadcast(winners)
-    return hosted.join(winners, "_host", "left").withColumn("text", F.pandas_udf(_read, "string")("html", "_path")).drop("_host", "_path")
+    text = F.pandas_udf(_read, "string")("html", "_path", "_boilerplate")
+    return hosted.join(winners, "_host", "left").withColumn("text", text).drop("_host", "_path", "_boilerplate")
