@@ -19,8 +19,6 @@ BITS_PER_KEY = 10
 HASHES = 7
 #: 32 MB: what a level may take when it is sent to every task.
 MOST_BITS = 1 << 28
-#: Words that mark a host or path as unwanted when they stand alone between other characters.
-UNWANTED = ("adult", "ads", "bets", "casino", "pills", "porn", "spam", "xxx")
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -103,18 +101,24 @@ class FilterCascade:
         return rows.withColumn(name, found)
 
 
-def filter_urls(pages: DataFrame, rules: dict[str, str], unwanted: tuple[str, ...] = UNWANTED, most_bits: int = MOST_BITS) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: dict[str, str], listed: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """``pages`` with the columns host, path, rule and verdict (``allow`` or ``block``).
 
-    The longest rule that fits decides.  Where none fits, a page is blocked if one of the unwanted
-    words stands in its host or path.  Pages without a usable URL are allowed.
+    The longest rule that fits decides.  Where none fits, a page is blocked if its host and path are
+    those of a URL in ``listed`` (url).  Pages without a usable URL are allowed.
     """
     host, path = url_parts(F.col("url"))
     judged = pages.withColumns({"host": host, "path": path}).withColumn("_key", F.concat("host", "path"))
-    pattern = f"(^|[^a-z])({'|'.join(unwanted)})([^a-z]|$)"
-    universe = judged.select(F.col("_key").alias("key")).distinct().withColumn("listed", F.lower("key").rlike(pattern))
+    unwanted = listed.select(F.concat(host, path).alias("key"), F.lit(True).alias("listed")).where("key != ''").distinct()
+    universe = judged.select(F.col("_key").alias("key")).distinct().join(unwanted, "key", "left").select("key", F.coalesce("listed", F.lit(False)).alias("listed"))
     marked = FilterCascade(universe, most_bits).mark(judged, "_key", "_listed").withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         by_rule = F.when(F.col("rule") == rule, verdict).otherwise(by_rule)
     return marked.withColumn("verdict", F.coalesce(by_rule, F.when(F.col("_listed"), "block").otherwise("allow"))).drop("_key", "_listed")
+
+
+def thin_pages(pages: DataFrame, least_words: int = 50) -> DataFrame:
+    """(url) of the pages (url, html) with fewer words than that outside their markup, scripts and styles."""
+    text = F.regexp_replace(F.coalesce("html", F.lit("")), r"(?is)<(script|style)\b.*?</\1\s*>|<[^<>]*>", " ")
+    return pages.where(F.size(F.array_remove(F.split(text, r"\s+"), "")) < least_words).select("url")
