@@ -27,7 +27,7 @@ from marketpanel.llm.texts import text_key
 
 SPACE = "▁"
 #: Texts of more characters are split into chunks of this size.
-CHUNK = 1 << 20
+CHUNK = 1 << 15
 #: Words kept with their tokens in each process.
 KEPT_WORDS = 600_000
 #: Spaces go with the word that follows them; a line feed stands alone.
@@ -58,6 +58,8 @@ class Pieces:
         self.spelled = [b"" if s == -math.inf else piece.replace(SPACE, " ").encode() for piece, s in zip(pieces, scores, strict=True)]
         for value, i in enumerate(byte_ids):
             self.spelled[i] = bytes([value])
+        self.costs = np.array(scores)
+        self.costs[byte_ids] = self.byte_score
         self.words: dict[str, bytes] = {}
 
     @classmethod
@@ -143,13 +145,17 @@ class Pieces:
         """
         n = self.longest
         matrix = np.full((n, n), -math.inf)
-        cut = next((m.start() for m in UNIT.finditer(text) if n <= m.start() < size), None)
-        tail = self.paths(text, cut, size)[0] if cut is not None else None
+        # Between the first and the last word that begin well inside, every way takes the same pieces.
+        units = [m.start() for m in UNIT.finditer(text) if n <= m.start() < size]
+        if units:
+            cut, last = units[0], units[-1]
+            ids = np.frombuffer(b"".join(map(self.word, UNIT.findall(text[cut:last]))), np.int32)
+            tail = self.costs[ids].sum() + np.array(self.paths(text, last, size)[0][size : size + n])
         for taken in range(min(n, size + 1)):
-            best = self.paths(text, taken, size if cut is None else cut)[0] if taken < size or cut is None else []
-            if tail is not None:
-                best = [best[cut] + x for x in tail]
-            out = best[size : size + n]
+            if units:
+                out = self.paths(text, taken, cut)[0][cut] + tail
+            else:
+                out = self.paths(text, taken, size)[0][size : size + n]
             matrix[taken, : len(out)] = out
         return matrix
 
@@ -245,3 +251,14 @@ def encode_texts(texts: DataFrame, model: Pieces, chunk: int = CHUNK) -> DataFra
     long = texts.where(is_long)
     joined = long.withColumn("_of", text_key(F.col("text"))).join(_encode_long(long, parts, model.longest, chunk).withColumnRenamed("of", "_of"), "_of").drop("_of")
     return short.unionByName(joined.withColumn("exact", F.arrow_udf(exact, "boolean")("ids", "text")))
+
+
+def decode_texts(tokens: DataFrame, model: Pieces) -> DataFrame:
+    """``tokens`` with the column text, spelled by the array ``ids``; null ids give a null text."""
+    parts = (tuple(model.pieces), tuple(model.scores), tuple(model.byte_ids))
+
+    def decode(ids: pa.Array) -> pa.Array:
+        own = _pieces(*parts)
+        return pa.array([None if x is None else own.decode(np.array(x, np.int32)) for x in ids.to_pylist()], pa.string())
+
+    return tokens.withColumn("text", F.arrow_udf(decode, "string")("ids"))
