@@ -32,6 +32,8 @@ LEAST_REVISIT = 1000
 #: Captures in a block, unless that gives more than MOST_BLOCKS; the directory is held in memory.
 BLOCK_CAPTURES = 3000
 MOST_BLOCKS = 100_000
+#: Stored bytes that one task reads back.
+PART_BYTES = 32_000_000
 #: Originals of repeated payloads are broadcast up to this many, and joined beyond it.
 BROADCAST_ROWS = 500_000
 CAPTURES = "url_key string, file string, start long, size long"
@@ -142,7 +144,7 @@ class Archive:
     def __init__(self, spark: SparkSession, folder: str):
         system, path = fs.FileSystem.from_uri(folder)
         system.create_dir(path)
-        self.spark, self.folder, self.blocks = spark, folder, []
+        self.spark, self.folder, self.blocks, self.parts = spark, folder, [], 1
 
     @classmethod
     def write(cls, pages: DataFrame, folder: str | None = None) -> Archive:
@@ -170,7 +172,9 @@ class Archive:
 
     def _build_index(self) -> None:
         captures = self.spark.read.parquet(f"{self.folder}/captures")
-        size = max(BLOCK_CAPTURES, -(-captures.count() // MOST_BLOCKS))
+        number, stored = captures.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+        size = max(BLOCK_CAPTURES, -(-number // MOST_BLOCKS))
+        self.parts = max(self.spark.sparkContext.defaultParallelism, -(-stored // PART_BYTES))
         order = ["url_key", "file", "start"]  # a key with very many captures spreads over partitions
         ordered = captures.repartitionByRange(*order).sortWithinPartitions(*order)
         ordered.mapInArrow(_write_blocks(self.folder, size), "first_key string, file string, start long, size long").write.parquet(f"{self.folder}/directory")
@@ -224,4 +228,5 @@ class Archive:
                 yield pa.RecordBatch.from_pylist(found, schema)
 
         placed = urls.select("url").distinct().mapInArrow(locate, "block int, url_key string").distinct()
-        return placed.repartition("block").sortWithinPartitions("block").mapInArrow(read, RECORDS)
+        # The rows are tiny but what they make tasks read is not, so the number of tasks is given.
+        return placed.repartition(self.parts, "block").sortWithinPartitions("block").mapInArrow(read, RECORDS)
