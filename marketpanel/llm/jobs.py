@@ -24,7 +24,7 @@ from marketpanel.llm.phrase_index import covered, find_items
 from marketpanel.llm.piece_tokens import Pieces, encode_texts
 from marketpanel.llm.repeats import remove_repeats
 from marketpanel.llm.top_products import top_products
-from marketpanel.llm.url_filter import filter_urls
+from marketpanel.llm.url_filter import filter_urls, thin_pages
 from marketpanel.llm.vectors import in_steps
 from marketpanel.llm.web_archive import Archive
 from marketpanel.session import use_utc
@@ -78,8 +78,9 @@ def quality_scores(spark: SparkSession, folder: str, labelled: int = 12_000) ->
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's URL is allowed, and the rule that decided."""
-    return filter_urls(_table(spark, folder, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+    """Whether each page's URL is allowed, and the rule that decided; URLs of nearly empty pages are unwanted."""
+    pages = _table(spark, folder, "pages")
+    return filter_urls(pages, URL_RULES, thin_pages(pages)).select("page_id", "host", "path", "rule", "verdict")
 
 
 def piece_tokens(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
@@ -130,7 +131,7 @@ def _scaled_vectors(spark: SparkSession, folder: str, steps: int) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vectors with the largest inner products with each hundredth one."""
     found = top_products(_scaled_vectors(spark, folder, 1024), F.col("vec_id") % 100 == 0)
-    return found.select(F.col("query_id").alias("query"), "rank", "vec_id", "score")
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
 def training_negatives(spark: SparkSession, folder: str) -> DataFrame:

@@ -163,7 +163,7 @@ def _hash_strings(length: int):
     return strings
 
 
-def repeated_spans(texts: DataFrame, text: str = "text", length: int = 400, shard_bytes: int = 16_000_000) -> DataFrame:
+def repeated_spans(texts: DataFrame, text: str = "text", length: int = 400, shard_bytes: int = 4_000_000) -> DataFrame:
     """Byte ranges ``[begin, end)`` to remove, by text (``key``, ``check``); ranges may overlap."""
     spark = texts.sparkSession
     keyed = texts.select(text_key(F.col(text)).alias("of"), F.col(text).alias("text")).select("of.*", "text")
@@ -215,7 +215,7 @@ def _merge(spans: pd.Series) -> pd.Series:
     return spans.map(merge)
 
 
-def remove_repeats(texts: DataFrame, text: str = "text", length: int = 400, shard_bytes: int = 16_000_000) -> DataFrame:
+def remove_repeats(texts: DataFrame, text: str = "text", length: int = 400, shard_bytes: int = 4_000_000) -> DataFrame:
     """``texts`` with two more columns, ``removed`` and ``remaining``.
 
     ``removed``: array of structs (begin, end), the removed byte ranges in order, empty if none.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.llm.near_copies import aligned_similarity, labelled_shingles, near_copy_groups
 from marketpanel.llm.phrase_index import covered, find_items
-from marketpanel.llm.piece_tokens import Pieces, encode_texts, states
+from marketpanel.llm.piece_tokens import Pieces, decode_texts, encode_texts, states
 from marketpanel.llm.repeats import remove_repeats
 from marketpanel.llm.run_index import long_repeats
 from marketpanel.llm.web_archive import Archive
@@ -138,3 +138,5 @@ def test_tokens_round_trip_at_any_chunk_size(spark, pieces):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     whole, chunked = ({r.doc_id: (r.exact, len(r.ids)) for r in encode_texts(rows, pieces, **k).collect()} for k in ({}, {"chunk": 50}))
     assert whole == chunked and all(exact for exact, _ in whole.values()) and whole[0] == (True, 0)
+    decoded = {r.doc_id: r.text for r in decode_texts(encode_texts(rows, pieces, chunk=50).drop("text"), pieces).collect()}
+    assert decoded == {i: text or "" for i, text in enumerate(texts)}

@@ -2,6 +2,7 @@
 
 import itertools
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,8 +13,8 @@ from corpus_pipeline import keep_known_languages
 from marketpanel.llm.common_lines import remove_common_lines, with_text_statistics
 from marketpanel.llm.cotraining import co_train, metadata_slots, score_quality
 from marketpanel.llm.language_crf import identify_language, marginals, train_tagger
-from marketpanel.llm.page_text import extract_text
-from marketpanel.llm.url_filter import FilterCascade, filter_urls
+from marketpanel.llm.page_text import Page, extract_text
+from marketpanel.llm.url_filter import FilterCascade, filter_urls, thin_pages
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -57,13 +58,19 @@ def test_cascade_is_exact_for_every_key(spark, most_bits):
 def test_url_rules(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     urls = ["http://A.Example.NET/en/x?y", "http://example.net", "https://xnet/a", None, "no url", "http://q.net/#a", "http://casino-x.org/", "http://net/en/"]
-    found = filter_urls(spark.createDataFrame(list(enumerate(urls)), "id int, url string"), rules).orderBy("id").select("host", "path", "rule", "verdict").collect()
+    listed = spark.createDataFrame([("http://casino-x.org/?a",), ("http://A.example.net/en/x",), ("ftp://elsewhere/",), (None,)], "url string")
+    found = filter_urls(spark.createDataFrame(list(enumerate(urls)), "id int, url string"), rules, listed).orderBy("id").select("host", "path", "rule", "verdict").collect()
     assert [tuple(r) for r in found] == [
         ("a.example.net", "/en/x", "example.net/en/", "allow"), ("example.net", "", None, "allow"), ("xnet", "/a", None, "allow"), ("", "", None, "allow"),
         ("", "", None, "allow"), ("q.net", "/", "net/", "block"), ("casino-x.org", "/", None, "block"), ("net", "/en/", "net/", "block"),
     ]
 
 
+def test_thin_pages(spark):
+    pages = [("a", f"<p>{'w ' * 50}</p>"), ("b", f"<p>{'w ' * 49}</p><script>{'w ' * 9}</script>"), ("c", None), ("d", "")]
+    assert {r.url for r in thin_pages(spark.createDataFrame(pages, "url string, html string")).collect()} == {"b", "c", "d"}
+
+
 def test_page_text_is_the_article(spark):
     page = """<html><body class="has-sidebar"><header><h1>Site</h1></header><div id=cookie-notice>Cookies</div><div class="story s7"><h2>Ti&amp;tle</h2>
       <p>One <b>bo</b>ld  a < b<p>two<br>three<ul><li>i1<li>i2</ul><div class="share">Share</div></div><section class="comments"><p>nice!</p></section>
@@ -83,6 +90,24 @@ def test_page_text_keeps_titles_and_second_layouts(spark):
     assert found == {i: f"Title {story}" for i in range(9)} | {9: f"By A. Writer {story}"}
 
 
+def test_boilerplate_without_a_name_goes_by_the_votes_of_its_host(spark):
+    story = lambda i: f"<h1>Title {i}</h1><p>" + f"story number {i} " * 20 + "</p>"
+    latest = "<div class=latest>Other stories of the week</div><div class=x1><a href=/a>One thing</a> <a href=/b>Another thing</a></div>"
+    page = lambda i: f"<html><body>{latest}<div class=text>{story(i)}</div></body></html>"
+    pages = [(i, f"http://h/{i}", page(i)) for i in range(5)] + [(9, "http://alone/", page(9).replace("<a href=/a>", "").replace("<a href=/b>", ""))]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+    text = lambda i: f"Title {i} " + (f"story number {i} " * 20).strip()
+    assert found == {i: text(i) for i in range(5)} | {9: f"Other stories of the week One thing Another thing {text(9)}"}
+
+
+@pytest.mark.parametrize("part", ["<div a ", "<div>", "<!", "a-", "<a '\"", "<div><p>x</section>", "<script "])
+def test_broken_pages_take_linear_time(part):
+    begin = time.perf_counter()
+    page = Page(f"<p {part * (1_000_000 // len(part))}" if part == "a-" else part * (1_000_000 // len(part)))
+    page.own_texts(), page.scores()
+    assert time.perf_counter() - begin < 20
+
+
 def test_forward_backward_equals_summing_over_all_paths():
     rng = np.random.default_rng(0)
     emission, transition, prior = rng.random((6, 3)) + 0.1, rng.random((3, 3)) + 0.1, np.full(3, 1 / 3)

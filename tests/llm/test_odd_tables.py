@@ -40,5 +40,5 @@ def test_documents(spark, name):
 
 def test_pages(spark):
     empty = spark.createDataFrame([], "page_id long, url string, html string")
-    assert extract_text(empty).count() == 0 and filter_urls(empty, {"net/": "block"}).count() == 0
+    assert extract_text(empty).count() == 0 and filter_urls(empty, {"net/": "block"}, empty).count() == 0
     assert Archive.write(empty).find(empty).count() == 0

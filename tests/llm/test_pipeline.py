@@ -39,6 +39,14 @@ def test_stages_keep_columns_of_any_name(spark, data_dir, docs, name):
     assert rows and all(r[column] == f"{column}{r['doc_id']}" for r in rows for column in clashing)
 
 
+def test_short_words_repeat_as_passages_too(spark, docs):
+    # Made-up texts: fifty words of one letter in two places, and forty-nine in two others.
+    shared, fewer = " ".join("abcdefghij"[i * i % 7 + i % 3] for i in range(50)), " ".join("klmnopqrst"[i * i % 7 + i % 3] for i in range(49))
+    texts = [f"first one\n{shared}  goes on", f"second {shared}", f"third {fewer} end", f"fourth {fewer}", shared, None, ""]
+    found = pipeline.cut_repeated_passages(spark, spark.createDataFrame([(i, t, "en", "a", 0) for i, t in enumerate(texts)], docs.schema), "")
+    assert {r.doc_id: r.text for r in found.collect()} == {0: "first one\ngoes on", 1: "second ", 2: texts[2], 3: texts[3], 5: None, 6: ""}
+
+
 def test_whole_run(spark, data_dir, docs):
     found = pipeline.run(spark, f"{data_dir}/sf0.001")
     assert {"ids", "exact", *docs.columns} == set(found.columns) and found.where("not exact").isEmpty()
