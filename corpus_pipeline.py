@@ -7,8 +7,10 @@ Each stage takes what the one before kept.  All but the last return the columns
 from __future__ import annotations
 
 import os
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.llm.jobs import spoiled
@@ -19,8 +21,11 @@ from marketpanel.llm.piece_tokens import Pieces, encode_texts
 from marketpanel.llm.repeats import remove_repeats
 from marketpanel.session import new_run_dir, use_utc
 
-#: Bytes of the shortest passage that counts as repeated: about forty to fifty words.
-PASSAGE = 250
+#: Words of the shortest passage that counts as repeated.
+PASSAGE = 50
+#: Characters that stand for a word while passages are compared.
+CODE = 6
+WORD = "[^\\x20\\x09-\\x0D]+"
 
 
 #: The columns that stages work on.  Others are set aside under another name, as operators add columns.
@@ -58,13 +63,30 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return _restore(found.dropDuplicates(["group_key"]), docs)
 
 
+def _word_codes(text: Column) -> Column:
+    """Every word as ``CODE`` characters, so that equal runs of words are equal strings of a known length."""
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+    return F.array_join(F.transform(words, lambda word: F.lpad(F.hex(F.xxhash64(word)), CODE, "0")), "")
+
+
+def _without_words(text: pa.Array, removed: pa.Array) -> pa.Array:
+    """Each text without the words whose codes lie in the ranges (begin, end); the other words keep their white space."""
+    found = []
+    for whole, spans in zip(text.to_pylist(), removed.to_pylist(), strict=True):
+        if spans:
+            starts = [m.start() for m in re.finditer(WORD, whole)] + [len(whole)]
+            ends = [0, *(starts[x] for span in spans for x in (-(-span["begin"] // CODE), span["end"] // CODE)), len(whole)]
+            whole = "".join(whole[a:b] for a, b in zip(ends[::2], ends[1::2], strict=True))
+        found.append(whole)
+    return pa.array(found, pa.string())
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes passages that occur more than once, and documents of which nothing is left."""
-    found = remove_repeats(_set_aside(docs), length=PASSAGE)
-    # A cut can split a character; what is left of it goes too.
-    text = F.translate(F.make_valid_utf8(F.col("remaining").cast("string")), "\ufffd", "")
-    found = found.withColumn("text", F.when(F.size("removed") > 0, text).otherwise(F.col("text")))
-    kept = _restore(found.where("size(removed) = 0 or trim(text) != ''"), docs)
+    """Removes passages of ``PASSAGE`` words or more that occur more than once, and documents of which nothing is left."""
+    found = remove_repeats(_set_aside(docs).withColumn("_words", _word_codes(F.col("text"))), "_words", CODE * PASSAGE)
+    changed = F.size("removed") > 0
+    found = found.withColumn("text", F.arrow_udf(_without_words, "string")("text", "removed"))
+    kept = _restore(found.where(~changed | F.col("text").rlike(WORD)), docs)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
