@@ -26,7 +26,7 @@ SLOTS = 1 << 16
 #: Bytes whose features are computed at once, which bounds memory for any text length.
 SLICE = 1 << 16
 #: Texts scanned together hold about so many bytes, or are one longer text.
-BATCH = 1 << 21
+BATCH = 1 << 20
 #: Words that one step of the scan covers in each of the chunks it runs side by side.
 CHUNK = 256
 RESULT = "struct<lang_pred: string, score: double, certainty: double, runs: array<struct<lang: string, words: int>>>"

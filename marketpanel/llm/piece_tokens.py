@@ -29,7 +29,7 @@ SPACE = "▁"
 #: Texts of more characters are split into chunks of this size.
 CHUNK = 1 << 15
 #: Words kept with their tokens in each process.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 150_000
 #: Spaces go with the word that follows them; a line feed stands alone.
 UNIT = re.compile(" *[^ \n]+|\n| +")
 RESULT = "struct<ids: array<int>, exact: boolean>"
@@ -186,7 +186,7 @@ def states(matrices: list[np.ndarray]) -> list[int]:
     return found[::-1]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _pieces(pieces: tuple, scores: tuple, byte_ids: tuple) -> Pieces:
     """One instance for each process, so that kept words serve all of its tasks."""
     return Pieces(list(pieces), list(scores), list(byte_ids))
