@@ -142,4 +142,4 @@ def training_negatives(spark: SparkSession, folder: str) -> DataFrame:
 
 def phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest collocations of two to four words in each language."""
-    return collocations(_table(spark, folder, "documents"))
+    return collocations(_table(spark, folder, "documents")).withColumn("rank", F.col("rank").cast("long"))
