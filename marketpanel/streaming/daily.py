@@ -73,34 +73,49 @@ def refresh(state: np.ndarray, first: int, end: int) -> None:
         state[row, fresh] = found[len(before) :]
 
 
+def _winners(date: np.ndarray, seq: np.ndarray) -> np.ndarray:
+    """Which quotes, in order of arrival, have a larger ``seq`` than all quotes of their date before them."""
+    order = np.argsort(date, kind="stable")
+    rank = np.unique(seq, return_inverse=True)[1][order] + np.cumsum(np.diff(date[order], prepend=date[order[0]]) > 0) * len(seq)
+    newer = np.empty(len(seq), bool)
+    newer[order] = np.diff(np.maximum.accumulate(rank), prepend=-1) > 0
+    return newer
+
+
 def fold_days(quotes: dict[str, np.ndarray], first_day: int, seqs: np.ndarray, state: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, list]:
     """Applies an asset's quotes, sorted by landing day, to its state.
 
-    Returns the new state and (landing day, dates, values) for each day that changed anything.
+    Returns the new state and arrays (landing days, dates, values) of what the days changed.  Metrics
+    look only backward, so days that do no more than add later dates are computed together with the
+    day before them.
     """
     low, high = int(quotes["date"].min()), int(quotes["date"].max()) + 1
     start, end = (min(first_day, low), max(first_day + len(seqs), high)) if len(seqs) else (low, high)
-    own = slice(first_day - start, first_day - start + len(seqs))
+    own = slice(first_day - start, first_day - start + len(seqs)) if len(seqs) else slice(0, 0)
     wider, newest = np.full((len(FIELDS), end - start), np.nan), np.full(end - start, np.iinfo(np.int64).min)
     wider[:, own], newest[own] = state, seqs
-    state, changes, reach = wider, [], own.stop
+    state, changes = wider, []
+    newer = _winners(quotes["date"], quotes["seq"]) & (quotes["seq"] > newest[quotes["date"] - start])
+    if not newer.any():
+        return start, newest, state, changes
+    quotes = {name: values[newer] for name, values in quotes.items()}
+    at, amounts = quotes["date"] - start, np.stack([quotes[name] for name in AMOUNTS])
+    # A quote without a price keeps its date out of the table.
+    amounts[:, np.isnan(amounts[0])] = np.nan
     days, begins = np.unique(quotes["landing_day"], return_index=True)
-    for day, begin, until in zip(days, begins, [*begins[1:], len(quotes["date"])]):
-        at, seq = quotes["date"][begin:until] - start, quotes["seq"][begin:until]
-        newer = seq > newest[at]
-        if newer.any():
-            at = at[newer]
-            first, reach = at.min(), max(reach, at.max() + 1)
-            newest[at], before = seq[newer], state[:, first:reach].copy()
-            for row, name in enumerate(AMOUNTS):
-                state[row, at] = quotes[name][begin:until][newer]
-            # A quote without a price keeps its date out of the table.
-            state[:, at[np.isnan(state[0, at])]] = np.nan
-            refresh(state, first, reach)
-            now = state[:, first:reach]
-            differs = np.flatnonzero(((now != before) & ~(np.isnan(now) & np.isnan(before))).any(axis=0))
-            if len(differs):
-                changes.append((day, differs + first + start, now[:, differs]))
+    firsts, reaches = np.minimum.reduceat(at, begins), np.maximum(np.maximum.accumulate(np.maximum.reduceat(at, begins) + 1), own.stop)
+    heads = np.flatnonzero(firsts < np.concatenate([[end], reaches[:-1]]))
+    begins = np.append(begins, len(at))
+    for head, until in zip(heads, [*heads[1:], len(days)]):
+        rows, first, reach = slice(begins[head], begins[until]), firsts[head], reaches[until - 1]
+        before = state[:, first:reach].copy()
+        newest[at[rows]], state[: len(AMOUNTS), at[rows]] = quotes["seq"][rows], amounts[:, rows]
+        refresh(state, first, reach)
+        now = state[:, first:reach]
+        differs = np.flatnonzero(((now != before) & ~(np.isnan(now) & np.isnan(before))).any(axis=0))
+        if len(differs):
+            landed = days[head + np.searchsorted(reaches[head:until], differs + first, side="right")]
+            changes.append((landed, differs + first + start, now[:, differs]))
     return start, newest, state, changes
 
 
@@ -115,7 +130,7 @@ def _fold(quotes: pa.Table, carried: pa.Table) -> pa.Table:
         quotes = quotes.sort_by("landing_day")
         first_day, seqs, state, changes = fold_days({name: quotes[name].to_numpy() for name in quotes.column_names if name != "crypto_id"}, first_day, seqs, state)
     n = sum(len(dates) for _, dates, _ in changes)
-    days = [np.concatenate([np.zeros(0, int), *x]).astype(np.int32) for x in ([np.full(len(dates), day) for day, dates, _ in changes], [dates for _, dates, _ in changes])]
+    days = [np.concatenate([np.zeros(0, int), *x]).astype(np.int32) for x in ([landed for landed, _, _ in changes], [dates for _, dates, _ in changes])]
     values = np.concatenate([np.zeros((len(FIELDS), 0)), *[x for _, _, x in changes]], axis=1)
     # The last row carries the state.
     own = (carried if len(carried) else quotes)["crypto_id"][0].as_py()

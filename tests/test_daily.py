@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from marketpanel.operators.cleaning import price_table
 from marketpanel.operators.metrics import build_metrics
 from marketpanel.sources.landed import read_landed
+from marketpanel.streaming import daily
 from marketpanel.streaming.daily import DailyTables
 from marketpanel.streaming.ingest import landed_day
 from tests.compare import diff, rows_of_spark
@@ -75,6 +77,19 @@ def test_a_failed_run_changes_nothing(spark, scratch, monkeypatch):
     _agree(tables, raw)
 
 
+def test_days_in_order_are_computed_together(monkeypatch):
+    calls, refresh = [], daily.refresh
+    monkeypatch.setattr(daily, "refresh", lambda *args: calls.append(args) or refresh(*args))
+    # A thousand days, each with its own date; one of them also corrects a date of three weeks before.
+    dates = np.insert(np.arange(1000), 500, 480)
+    landed = np.insert(np.arange(1000), 500, 500)
+    quotes = {"date": dates, "landing_day": landed, "seq": np.arange(1001)} | {name: 1.0 + np.arange(1001) % 7 for name in daily.AMOUNTS}
+    *_, changes = daily.fold_days(quotes, 0, np.zeros(0, np.int64), np.zeros((len(daily.FIELDS), 0)))
+    assert len(calls) == 2
+    found = {(day, date) for days, dates, _ in changes for day, date in zip(days.tolist(), dates.tolist())}
+    assert {(i, i) for i in range(1000)} | {(500, 480)} <= found and {day for day, date in found if day != date} == {500}
+
+
 def test_nothing_landed(spark, scratch):
     tables = DailyTables(spark, scratch)
     tables.apply(raw_df(spark, []))
