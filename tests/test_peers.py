@@ -25,3 +25,10 @@ def test_peers_of_a_thousand_assets_in_blocks(spark):
     for name, own in found[found["crypto_id"] != "a0008"].groupby("crypto_id"):
         own, best = own.sort_values("peer_rank"), want[name].drop("a0008").dropna().sort_values(ascending=False)[:10]
         assert np.allclose(own["correlation"], best, atol=1e-4) and np.allclose(own["correlation"], want.loc[own["peer_id"], name], atol=1e-9)
+
+
+def test_series_are_not_sent_once_per_block(spark):
+    rows = [(f"a{i}", day(n), float((i * n) % 7)) for i in range(40) for n in range(35)]
+    found = correlated_peers(spark.createDataFrame(rows, "crypto_id string, date date, daily_return double"), block=5)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("MapInArrow")[1]
