@@ -45,8 +45,8 @@ def best_products(query: np.ndarray, query_left: np.ndarray, columns: np.ndarray
 
 def _search(k: int):
     def search(cell: pa.Table, asked: pa.Table) -> pa.Table:
-        rows, queries = comparable(matrix(cell["vector"]), matrix(asked["vector"]))
-        ids, own = cell["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
+        rows, queries = comparable(matrix(cell["vector"]), matrix(asked["sought"]))
+        ids, own = cell["vec_id"].to_numpy(), asked["query_id"].to_numpy()
         columns, left, queries_left = np.ascontiguousarray(rows.T), remaining_lengths(rows), remaining_lengths(queries)
         numbers, found, scores = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for i, query in enumerate(queries if len(rows) else []):
@@ -86,7 +86,8 @@ def top_products(vectors: DataFrame, asked: Column, k: int = 10, cell: int = 819
     and as candidates.
     """
     rows = vectors.select("vec_id", "vector", F.coalesce(asked, F.lit(False)).alias("asked")).where(F.col("vec_id").isNotNull() & usable(F.col("vector")))
-    queries = rows.where("asked").select(F.monotonically_increasing_id().alias("query"), "vec_id", F.col("vec_id").alias("query_id"), "vector")
+    # Under names of their own, so that Spark keeps both sides' columns apart when it drops unused ones.
+    queries = rows.where("asked").select(F.monotonically_increasing_id().alias("query"), F.col("vec_id").alias("query_id"), F.col("vector").alias("sought"))
     # Each group of queries meets each cell of candidates in a task of its own.
     (candidates, cells), (queries, groups) = dealt(rows.drop("asked"), cell, "cell"), dealt(queries, group, "group")
     near = for_each(candidates, groups, "group").groupBy("cell", "group").cogroup(for_each(queries, cells, "cell").groupBy("cell", "group"))

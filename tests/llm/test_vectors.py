@@ -81,3 +81,8 @@ def test_tree_covers_its_rows_and_bounds_their_scores():
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA).withColumn("vector", in_steps(F.col("embedding"), 8))
     assert top_products(empty, F.lit(True)).count() == 0 and hard_negatives(empty, F.lit(True)).count() == 0
+
+
+def test_results_can_be_counted(spark):
+    table = spark.createDataFrame([(i, [i, 1]) for i in range(30)], "vec_id long, vector array<long>")
+    assert top_products(table, F.col("vec_id") % 10 == 0, k=4).count() == 12
