@@ -1,24 +1,24 @@
 """Phrases whose words occur together more often than apart, mined as relations of occurrences.
 
 The texts of a language are stored in blocks.  A block's relation says which phrase begins at which
-place, sorted by place, with a gap between pieces of text that a phrase must not span.  The phrases
-of one more word come from merging the relation with itself at adjacent places.  Only occurrences of
-frequent phrases go on to the next length, since a phrase cannot be more frequent than its parts.
-
-Most phrases are rare, so texts of phrases are not counted at once.  Blocks first send the hash and
-count of each phrase to the part of the hash values it belongs to, which answers what may be frequent.
-Phrases that share a hash can only let a rare one pass; the texts of the rest are then counted exactly.
+place, by number, sorted by place, with a gap between pieces of text that a phrase must not span.
+The phrases of one more word come from merging the relation with itself at adjacent places.  Only
+occurrences of frequent phrases go on to the next length, since a phrase cannot be more frequent than
+its parts.
+
+Blocks send each phrase and its count to the part of its language that it belongs to.  The part adds
+them up and answers with a number for each frequent phrase, the same for all blocks.  Only words are
+sent as text: two numbers of shorter phrases stand exactly for a longer one.  The texts of frequent
+phrases are put together from those numbers at the end, once for each phrase.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,47 +33,47 @@ _KIND = np.zeros(256, np.uint8)
 _KIND[list(b" \t")] = 1
 _KIND[list(b".,;:!?\n\v\f\r")] = 2
 
-RELATION = "lang string, block long, n_words long, groups binary, phrases array<string>"
+#: ``groups``: the number of the phrase at each place, 0 for none.  Blocks' own words have numbers of their own.
+RELATION = "lang string, block long, parts long, groups binary"
+#: A row for each block, with the numbers of its phrases, and one for each frequent phrase.
+ANSWER = "lang string, part long, block long, often binary, numbers binary, number long, first long, second long, phrase string, f long"
 
 
 def words_in_place(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
-    """The word at each place, by its number in the second result; -1 between pieces."""
+    """The word at each place, by its number from 1 on in the second result; 0 between pieces.
+
+    A line end follows each word.
+    """
     data = _FOLD[np.frombuffer(b"\n".join([*texts, b""]), np.uint8)]
     kind = _KIND[data]
     letter = kind == 0
     edges = np.flatnonzero(np.diff(letter.view(np.int8), prepend=0))
     begin, end = edges[::2], edges[1::2]
-    offsets = np.concatenate([[0], np.cumsum(end - begin)]).astype(np.int64)
-    words = pa.LargeStringArray.from_buffers(len(begin), pa.py_buffer(offsets), pa.py_buffer(data[letter])).dictionary_encode()
     gaps = np.cumsum(np.diff(np.searchsorted(np.flatnonzero(kind == 2), begin), prepend=0) > 0)
-    groups = np.full(len(begin) + int(gaps.max(initial=0)), -1, np.int32)
-    groups[np.arange(len(begin)) + gaps] = words.indices.to_numpy()
-    return groups, words.dictionary.view(pa.large_binary())
+    data[end], letter[end] = 10, True
+    words = lines(data[letter], np.cumsum(end - begin + 1)).dictionary_encode()
+    groups = np.zeros(len(begin) + int(gaps.max(initial=0)), np.uint32)
+    groups[np.arange(len(begin)) + gaps] = words.indices.to_numpy() + 1
+    return groups, words.dictionary
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """32-bit numbers from -1 on, byte plane by byte plane, so that the many small ones compress well."""
-    return np.ascontiguousarray((numbers + 1).astype(np.uint32).view(np.uint8).reshape(-1, 4).T).tobytes()
-
+def lines(data: np.ndarray, ends: np.ndarray | None = None) -> pa.Array:
+    """The lines in ``data``, each with its line end."""
+    offsets = np.append(0, np.flatnonzero(data == 10) + 1 if ends is None else ends).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
-def unpack(planes: pa.Buffer | bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.int32).ravel() - 1
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Unsigned numbers byte plane by byte plane, so that the many small ones compress well."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
 
-def merge_adjacent(groups: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Joins each phrase with the one that begins a place later.
 
-    Returns the places of the longer phrases and their numbers, then for each number the two
-    phrases that it joins.  The numbers depend on nothing but the relation.
-    """
-    places = np.flatnonzero((groups[:-1] >= 0) & (groups[1:] >= 0))
-    numbers, pairs = pd.factorize(groups[places].astype(np.int64) * n + groups[places + 1])
-    return places, numbers, pairs // max(n, 1), pairs % max(n, 1)
+def unpack(planes: bytes, kind: type = np.uint32) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def _as_list(strings: pa.Array) -> pa.Array:
-    """One row with all ``strings`` as its list."""
-    return pa.ListArray.from_arrays(pa.array([0, len(strings)], pa.int32()), strings.cast(pa.binary()).view(pa.string()))
+def _joined(arrays: list[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *arrays])
 
 
 def _blocks(size: int):
@@ -84,8 +84,8 @@ def _blocks(size: int):
 
         def block(lang: str) -> pa.RecordBatch:
             groups, words = words_in_place(held.pop(lang))
-            columns = [pa.array([x]) for x in (lang, done, np.count_nonzero(groups >= 0), pack(groups))]
-            return pa.RecordBatch.from_arrays([*columns, _as_list(words)], ["lang", "block", "n_words", "groups", "phrases"])
+            columns = [pa.array([x]) for x in (lang, done, np.count_nonzero(groups), pack(groups), text_buffers(words)[1].tobytes())]
+            return pa.RecordBatch.from_arrays(columns, ["lang", "block", "n_words", "groups", "words"])
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -103,98 +103,99 @@ def _blocks(size: int):
     return blocks
 
 
-class Relation:
-    """One block's relation, and the phrases that can be formed from it: its own, or those of one more word."""
-
-    def __init__(self, row: dict, longer: bool):
-        self.row, self.groups = row, unpack(row["groups"].as_buffer())
-        self.phrases = row["phrases"].values.view(pa.binary()).cast(pa.large_binary())
-        self.places, self.numbers = np.flatnonzero(self.groups >= 0), self.groups[self.groups >= 0]
-        self.pairs = None
-        if longer:
-            self.places, self.numbers, *self.pairs = merge_adjacent(self.groups, len(self.phrases))
-            self.last = pc.replace_substring_regex(self.phrases, "(?s)^.* ", "")
-
-    def texts(self, kept: np.ndarray) -> pa.Array:
-        if self.pairs is None:
-            return self.phrases.take(pa.array(kept))
-        first, second = (pa.array(x[kept]) for x in self.pairs)
-        return pc.binary_join_element_wise(self.phrases.take(first), self.last.take(second), pa.scalar(b" ", pa.large_binary()))
-
-    def hashes(self) -> np.ndarray:
-        """A hash of each phrase and the language, the same in all blocks."""
-        first, *last = (_hashes(x) for x in ([self.phrases] if self.pairs is None else [self.phrases, self.last]))
-        if last:
-            first = mix(first[self.pairs[0]] * np.uint64(0xD6E8FEB86659FD93) + last[0][self.pairs[1]])
-        return mix(first + np.uint64(zlib.crc32(self.row["lang"].as_py().encode())))
-
-
-def _hashes(strings: pa.Array) -> np.ndarray:
-    offsets, data = text_buffers(strings)
-    data = data[offsets[0] : offsets[-1]]
-    return SubstringHashes(data).of(offsets[:-1] - offsets[0], offsets[1:] - offsets[0])
-
-
-def _relations(batch: pa.RecordBatch, longer: bool) -> Iterator[Relation]:
-    for i in range(len(batch)):
-        yield Relation({name: batch.column(name)[i] for name in batch.schema.names}, longer)
-
-
-def _send(longer: bool, parts: int):
-    """Hashes and counts of each block's phrases, by part of the hash values."""
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for relation in (r for batch in batches for r in _relations(batch, longer)):
-            hashes = relation.hashes()
-            part, rest = (hashes % np.uint64(parts)).astype(np.int64), (hashes >> np.uint64(32)).astype(np.uint32)
-            order, counts = np.argsort(part, kind="stable"), np.bincount(relation.numbers, minlength=len(hashes))
-            own, begin = np.unique(part[order], return_index=True)
-            packed = [pa.array([f(x) for x in np.split(values[order], begin[1:])][: len(own)], pa.binary()) for f, values in ((np.ndarray.tobytes, rest), (pack, counts))]
-            block = pa.array(np.full(len(own), relation.row["block"].as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array(own), block, *packed], ["part", "block", "hashes", "counts"])
-
-    return send
-
-
-def _answer(least: int):
-    """Which phrases of each block may be frequent, as bits in the order in which they were sent."""
+class Phrases:
+    """The phrases that can be formed from a block's relation: its own words, or pairs of adjacent phrases."""
+
+    def __init__(self, row: dict):
+        self.row, groups = row, unpack(row["groups"])
+        self.length = len(groups)
+        if "words" in row:
+            self.places = np.flatnonzero(groups)
+            self.local = groups[self.places] - 1
+            self.keys = lines(np.frombuffer(row["words"], np.uint8))
+            ends = text_buffers(self.keys)[0]
+            hashes = SubstringHashes(np.frombuffer(row["words"], np.uint8)).of(ends[:-1], ends[1:])
+            order = np.arange(len(self.keys))
+        else:
+            self.places = np.flatnonzero((groups[:-1] > 0) & (groups[1:] > 0))
+            pairs = groups[self.places].astype(np.uint64) << np.uint64(32) | groups[self.places + 1]
+            self.local, self.keys = pd.factorize(pairs)
+            hashes, order = mix(self.keys), np.argsort(self.keys)
+        part = (hashes % np.uint64(row["parts"])).astype(np.min_scalar_type(row["parts"]))
+        #: The phrases as they are sent: by part, pairs in rising order.
+        self.order = order[np.argsort(part[order], kind="stable")]
+        self.part = part[self.order]
+
+    def sent(self) -> pa.RecordBatch:
+        own, begin = np.unique(self.part, return_index=True)
+        ends = [*begin[1:], len(self.part)]
+        counts = np.bincount(self.local, minlength=len(self.keys)).astype(np.uint32)[self.order]
+        if "words" in self.row:
+            offsets, data = text_buffers(self.keys.take(pa.array(self.order)))
+            keys = [data[offsets[a] : offsets[b]].tobytes() for a, b in zip(begin, ends)]
+        else:
+            ordered = self.keys[self.order]
+            keys = [pack(ordered[a:b]) for a, b in zip(begin, ends)]
+        same = [pa.repeat(self.row[name], len(own)).cast(kind) for name, kind in (("lang", pa.string()), ("parts", pa.int64()), ("block", pa.int64()))]
+        columns = [*same, pa.array(own.astype(np.int64)), pa.array(keys, pa.binary()), pa.array([pack(counts[a:b]) for a, b in zip(begin, ends)], pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "parts", "block", "part", "keys", "counts"])
+
+    def numbered(self, numbers: np.ndarray) -> np.ndarray:
+        """The relation of these phrases, given their numbers in the order in which they were sent."""
+        named, groups = np.zeros(len(self.keys), np.uint32), np.zeros(self.length, np.uint32)
+        named[self.order] = numbers
+        groups[self.places] = named[self.local]
+        return groups
+
+
+def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(len(batch)):
+            yield Phrases(batch.slice(i, 1).to_pylist()[0]).sent()
+
+
+def _answer(words: bool, least: int):
+    """Counts the phrases of one part and numbers the frequent ones, the most frequent first."""
 
     def answer(part: pa.Table) -> pa.Table:
-        numbers, found = pd.factorize(np.concatenate([np.frombuffer(x, np.uint32) for x in part["hashes"].to_pylist()]))
-        counts = np.concatenate([unpack(x) for x in part["counts"].to_pylist()])
-        often = (np.bincount(numbers, counts, minlength=len(found)) >= least)[numbers]
-        ends = np.cumsum([len(x) // 4 for x in part["hashes"].to_pylist()])[:-1]
-        bits = [np.packbits(x).tobytes() for x in np.split(often, ends)]
-        return pa.table({"part": part["part"], "block": part["block"], "bits": pa.array(bits, pa.binary())})
+        lang, parts, own = (part[name][0].as_py() for name in ("lang", "parts", "part"))
+        counts = [unpack(x) for x in part["counts"].to_pylist()]
+        if words:
+            found = lines(np.frombuffer(b"".join(part["keys"].to_pylist()), np.uint8)).dictionary_encode()
+            codes, keys = found.indices.to_numpy(), found.dictionary
+        else:
+            codes, keys = pd.factorize(np.concatenate([unpack(x, np.uint64) for x in part["keys"].to_pylist()]))
+        f = np.bincount(codes, np.concatenate(counts), len(keys)).astype(np.int64)
+        often = np.flatnonzero(f >= least)
+        often = often[np.argsort(-f[often], kind="stable")]
+        number = np.zeros(len(keys), np.uint32)
+        number[often] = np.arange(len(often)) * parts + own + 1
+        sent = np.split(number[codes], np.cumsum([len(x) for x in counts])[:-1])
+        phrases = {"lang": pa.repeat(lang, len(often)), "number": number[often].astype(np.int64), "f": f[often]}
+        if words:
+            phrases["phrase"] = pa.array([x[:-1].decode() for x in keys.take(pa.array(often)).to_pylist()], pa.string())
+        else:
+            phrases |= {"first": (keys[often] >> np.uint64(32)).astype(np.int64), "second": (keys[often] & np.uint64(0xFFFFFFFF)).astype(np.int64)}
+        answers = {"lang": part["lang"], "part": part["part"], "block": part["block"]}
+        answers |= {"often": pa.array([np.packbits(x > 0).tobytes() for x in sent], pa.binary()), "numbers": pa.array([pack(x[x > 0]) for x in sent], pa.binary())}
+        fields = {name: {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[kind] for name, kind in (x.split() for x in ANSWER.split(", "))}
+        whole = lambda columns, n: pa.table({name: columns.get(name, pa.nulls(n, kind)) for name, kind in fields.items()})
+        return pa.concat_tables([whole(answers, len(part)), whole(phrases, len(often))])
 
     return answer
 
 
-def _keep(longer: bool, parts: int):
-    """A block's relation of the phrases that may be frequent."""
-
-    def keep(table: pa.Table, answers: pa.Table) -> pa.Table:
-        (relation,) = _relations(table.combine_chunks().to_batches()[0], longer)
-        part = (relation.hashes() % np.uint64(parts)).astype(np.int64)
-        own, sizes = np.unique(part, return_counts=True)
-        bits, often = dict(zip(answers["part"].to_pylist(), answers["bits"].to_pylist())), np.zeros(len(part), bool)
-        answered = [np.unpackbits(np.frombuffer(bits[p], np.uint8), count=n) for p, n in zip(own.tolist(), sizes)]
-        often[np.argsort(part, kind="stable")] = np.concatenate([np.zeros(0, bool), *answered])
-        kept = np.flatnonzero(often)
-        renamed, found = np.full(len(part), -1, np.int32), np.full(len(relation.groups), -1, np.int32)
-        renamed[kept] = np.arange(len(kept), dtype=np.int32)
-        found[relation.places] = renamed[relation.numbers]
-        columns = [table["lang"], table["block"], table["n_words"], pa.array([pack(found)]), _as_list(relation.texts(kept))]
-        return pa.Table.from_arrays(columns, table.column_names)
-
-    return keep
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for relation in (r for batch in batches for r in _relations(batch, False)):
-        n = np.bincount(relation.numbers, minlength=len(relation.phrases))
-        table = pa.table({"lang": pa.repeat(relation.row["lang"], len(n)), "phrase": relation.row["phrases"].values, "n": n})
-        yield from table.to_batches(max_chunksize=100_000)
+def _keep(relation: pa.Table, answers: pa.Table) -> pa.Table:
+    """A block's relation of its frequent phrases."""
+    row = relation.to_pylist()[0]
+    phrases, numbers = Phrases(row), []
+    sizes = dict(zip(*(x.tolist() for x in np.unique(phrases.part, return_counts=True))))
+    for answer in answers.sort_by("part").to_pylist():
+        often = np.unpackbits(np.frombuffer(answer["often"], np.uint8), count=sizes[answer["part"]]).astype(np.uint32)
+        often[often > 0] = unpack(answer["numbers"])
+        numbers.append(often)
+    groups = phrases.numbered(_joined(numbers, np.uint32))
+    return pa.table({"lang": [row["lang"]], "block": [row["block"]], "parts": [row["parts"]], "groups": [pack(groups)]})
 
 
 def frequent_phrases(texts: DataFrame, longest: int = 4, least: int = 30, block: int = 8_000_000) -> tuple[DataFrame, DataFrame]:
@@ -207,22 +208,28 @@ def frequent_phrases(texts: DataFrame, longest: int = 4, least: int = 30, block:
     folder = new_run_dir(spark, "phrases")
     stored = lambda name, table: table.write.parquet(f"{folder}/{name}") or spark.read.parquet(f"{folder}/{name}")
     texts = texts.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    relation = stored("words", texts.mapInArrow(_blocks(block), RELATION))
+    relation = stored("words", texts.mapInArrow(_blocks(block), "lang string, block long, n_words long, groups binary, words binary"))
     totals = relation.groupBy("lang").agg(F.sum("n_words").alias("n"))
     # The phrases sent to one part take about as much memory as a block.
-    parts = 1 + 4 * (totals.agg(F.sum("n")).first()[0] or 0) // block
+    parts = totals.select("lang", F.expr(f"1 + 4 * n div {block}").alias("parts"))
+    relation = relation.join(F.broadcast(parts), "lang").drop("n_words")
     found = []
     for size in range(1, longest + 1):
-        sent = relation.mapInArrow(_send(size > 1, parts), "part long, block long, hashes binary, counts binary")
-        answers = sent.groupBy("part").applyInArrow(_answer(least), "part long, block long, bits binary")
-        kept = relation.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_keep(size > 1, parts), RELATION)
-        relation = stored(f"relation-{size}", kept)
-        counts = relation.mapInArrow(_count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
-        found.append(stored(f"frequent-{size}", counts.where(F.col("f") >= least).withColumn("size", F.lit(size))))
+        sent = relation.mapInArrow(_send, "lang string, parts long, block long, part long, keys binary, counts binary")
+        answers = stored(f"answers-{size}", sent.groupBy("lang", "part").applyInArrow(_answer(size == 1, least), ANSWER))
+        phrases = answers.where("block is null")
+        if size > 1:
+            first, second = (found[-1].select("lang", F.col("number").alias(name), F.col("phrase").alias(f"{name}_phrase")) for name in ("first", "second"))
+            text = F.concat_ws(" ", "first_phrase", F.substring_index("second_phrase", " ", -1))
+            phrases = phrases.drop("phrase").join(first, ["lang", "first"]).join(second, ["lang", "second"]).withColumn("phrase", text)
+        found.append(stored(f"frequent-{size}", phrases.select("lang", "number", "phrase", F.lit(size).alias("size"), "f")))
+        if size < longest:
+            own = answers.where("block is not null").select("block", "part", "often", "numbers")
+            relation = stored(f"relation-{size}", relation.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(_keep, RELATION))
     phrases = found[0]
     for longer in found[1:]:
         phrases = phrases.unionByName(longer)
-    return phrases, totals
+    return phrases.drop("number"), totals
 
 
 def collocations(texts: DataFrame, longest: int = 4, least: int = 30, top: int = 2000, covered: int = 80, block: int = 8_000_000) -> DataFrame:
