@@ -2,11 +2,13 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from marketpanel.llm.collocations import collocations
+from marketpanel.llm.collocations import collocations, frequent_phrases
 
 
 def counted(rows, longest, least, top, covered):
@@ -49,3 +51,15 @@ def test_equals_plain_counting(spark, block):
 
 def test_no_texts(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_blocks_hold_long_phrases_as_numbers(spark):
+    rng, kept = np.random.default_rng(8), Path(spark.conf.get("spark.checkpoint.dir"))
+    words = ["".join(rng.choice(list("abcdefgh"), 500)) for _ in range(4)]
+    table = spark.createDataFrame([("en", " ".join(words))] * 40, "lang string, text string").repartition(1)
+    before = set(kept.glob("phrases-*"))
+    phrases, _ = frequent_phrases(table, least=30, block=1000)
+    assert {r.phrase: r.f for r in phrases.collect()} == {" ".join(words[a:b]): 40 for a in range(4) for b in range(a + 1, 5)}
+    (folder,) = set(kept.glob("phrases-*")) - before
+    stored = spark.read.parquet(f"{folder}/relation-2")
+    assert stored.count() == 40 and stored.agg(F.max(F.length(F.to_json(F.struct("*"))))).first()[0] < 500
