@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.llm.hashing import SubstringHashes
+from marketpanel.session import pass_small_batches
 
 #: Feature weights are kept in a table per n-gram order and one for whole words.
 ORDERS = (2, 3, 4)
@@ -279,6 +280,7 @@ def identify_language(texts: DataFrame, tagger: LanguageTagger, with_runs: bool
     def label(text: pa.Array) -> pa.Array:
         return tagger.label(text, with_runs)
 
+    pass_small_batches(texts.sparkSession)
     # Spark copies a deterministic function into each filter on its result, and would label texts twice.
     found = texts.withColumn("_found", F.arrow_udf(label, RESULT).asNondeterministic()("text"))
     names = ("lang_pred", "score", "certainty", "runs") if with_runs else ("lang_pred", "score", "certainty")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from marketpanel.llm.components import connected_components
 from marketpanel.llm.hashing import SubstringHashes, mix, text_buffers
 from marketpanel.llm.texts import text_key
-from marketpanel.session import new_run_dir
+from marketpanel.session import new_run_dir, pass_small_batches
 
 WORDS = 5
 SKETCHES = 16
@@ -240,6 +240,7 @@ def near_copy_roots(texts: DataFrame, similarity: float = 0.8, rounds: int = 2)
     ``rounds`` of comparing with hubs come before the exact join; they only save it work.
     """
     spark = texts.sparkSession
+    pass_small_batches(spark)
     folder = new_run_dir(spark, "near-copies")
     stored = lambda name, table: table.write.parquet(f"{folder}/{name}") or spark.read.parquet(f"{folder}/{name}")
     keyed = texts.select(text_key(F.col("text")).alias("of"), "text").where("text is not null")
