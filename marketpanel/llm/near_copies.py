@@ -225,12 +225,14 @@ def _open_pairs(texts: DataFrame, stored, least: float) -> DataFrame:
     rare = stored("shared", rare.join(mixed, "shingle"))
     # One of each pair is outside the shingle's largest group, so that group never meets itself.
     largest = rare.groupBy("shingle", "home").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.max_by("home", "n").alias("largest"))
-    others = stored("others", rare.join(largest, "shingle").where("home != largest").drop("largest"))
+    others = stored("others", rare.join(largest, "shingle").where("home != largest"))
     a, b = others.alias("a"), rare.alias("b")
     need = (F.col("a.size") + F.col("b.size")) * (least / (1 + least)) - 1e-6
     left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     role = F.when(F.col("a.size") < F.col("b.size"), F.col("a.early")).when(F.col("a.size") > F.col("b.size"), F.col("b.early")).otherwise(F.col("a.early") & F.col("b.early"))
-    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.home") != F.col("b.home")) & role & (left >= need))
+    # Two texts outside the largest group would meet twice.
+    once = (F.col("b.home") == F.col("a.largest")) | (F.col("a.of") < F.col("b.of"))
+    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.home") != F.col("b.home")) & once & role & (left >= need))
     return met.select(F.least("a.of", "b.of").alias("of"), F.greatest("a.of", "b.of").alias("hub")).distinct()
 
 
