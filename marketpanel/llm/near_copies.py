@@ -8,7 +8,8 @@ choose another hub among themselves in the next round.
 
 Texts that share a template or long passages meet in the same buckets without being near copies, so
 a few hubs do not settle them.  All texts of buckets that still hold several groups are therefore
-joined exactly.  With shingles ordered from rare to common, two texts that match share one among
+joined exactly.  Before that, each of them is compared with a few members of the large groups it shares
+rare shingles with.  Most stragglers of a large group join it there, and never meet its other members.  With shingles ordered from rare to common, two texts that match share one among
 the first fifth of the longer text and the first ninth of the shorter one (for 0.8), which leaves
 out the template.  Any order gives the same matches; a good one gives few pairs to compare.
 
@@ -40,6 +41,8 @@ MINIMA = 3
 BLOCK = 1 << 15
 #: Counters that tell common shingles from rare ones, each for all shingles with the same low bits.
 COUNTERS = 1 << 18
+#: Members of a large group that a text is compared with before it meets all that share a rare shingle.
+MEMBERS = 4
 #: So many text keys, about 40 MB, are sent to all tasks to pick their texts; more are joined.
 KEYS = 500_000
 _FACTORS = np.random.default_rng(5).integers(0, 2**63, (SKETCHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -213,8 +216,8 @@ def _rare_rows(common: np.ndarray, least: float):
     return rows
 
 
-def _open_pairs(texts: DataFrame, stored, least: float) -> DataFrame:
-    """(of, hub): all pairs of ``texts`` (of, home, text) with different homes that may match."""
+def _rare_shingles(texts: DataFrame, stored, least: float) -> DataFrame:
+    """The rare shingles of ``texts`` (of, home, text) that texts of several homes share."""
     counts = texts.mapInArrow(_count_shingles, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     common = np.zeros(COUNTERS, np.int64)
     common[counts["slot"].to_numpy()] = counts["n"].to_numpy()
@@ -222,10 +225,36 @@ def _open_pairs(texts: DataFrame, stored, least: float) -> DataFrame:
     rare = stored("rare", texts.mapInArrow(_rare_rows(common, least), schema))
     mixed = rare.groupBy("shingle").agg(F.min("home").alias("a"), F.max("home").alias("b"), F.max(F.col("early").cast("int")).alias("early"))
     mixed = stored("mixed", mixed.where("a != b and early = 1").select("shingle"))
-    rare = stored("shared", rare.join(mixed, "shingle"))
+    return stored("shared", rare.join(mixed, "shingle"))
+
+
+def _outside_largest(rare: DataFrame) -> DataFrame:
+    """Rows of texts outside their shingle's largest home, with that home and its first member there, ``hub``."""
+    homes = rare.groupBy("shingle", "home").agg(F.count("*").alias("n"), F.min("of").alias("hub"))
+    largest = homes.groupBy("shingle").agg(F.max_by(F.struct("home", "hub"), F.struct("n", "home")).alias("most"))
+    found = rare.join(largest.select("shingle", F.col("most.home").alias("largest"), "most.hub"), "shingle")
+    return found.where("home != largest")
+
+
+def _join_large_homes(rare: DataFrame, stored, matches) -> tuple[DataFrame, DataFrame]:
+    """``rare`` with one home for those that a few comparisons link, and these links.
+
+    Each text meets up to ``MEMBERS`` of a home, so the pairs grow with the texts, not with the homes.
+    """
+    few = F.slice(F.array_sort(F.collect_set("hub")), 1, MEMBERS)
+    met = _outside_largest(rare).groupBy("of", "home", "largest").agg(few.alias("hubs"))
+    met = stored("pairs-near", met.select("of", "home", "largest", F.explode("hubs").alias("hub")))
+    links = matches("near", met.select("of", "hub"))
+    # Texts with one new home are all linked to it, or in it from the start.
+    moved = met.join(links, ["of", "hub"]).groupBy("home").agg(F.min("largest").alias("to"))
+    joined = rare.join(moved, "home", "left").withColumn("home", F.coalesce("to", "home")).drop("to")
+    return stored("joined", joined), links
+
+
+def _open_pairs(rare: DataFrame, stored, least: float) -> DataFrame:
+    """(of, hub): all pairs of texts in ``rare`` with different homes that may match."""
     # One of each pair is outside the shingle's largest group, so that group never meets itself.
-    largest = rare.groupBy("shingle", "home").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.max_by("home", "n").alias("largest"))
-    others = stored("others", rare.join(largest, "shingle").where("home != largest"))
+    others = stored("others", _outside_largest(rare))
     a, b = others.alias("a"), rare.alias("b")
     need = (F.col("a.size") + F.col("b.size")) * (least / (1 + least)) - 1e-6
     left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
@@ -260,7 +289,6 @@ def near_copy_roots(texts: DataFrame, similarity: float = 0.8, rounds: int = 2)
         return stored(f"links-{name}", both.mapInArrow(_matching(similarity), "of struct<key: long, check: int>, hub struct<key: long, check: int>"))
 
     links = spark.createDataFrame([], "of struct<key: long, check: int>, hub struct<key: long, check: int>")
-    roots = links.toDF("node", "root")
     for number in range(rounds):
         # Two kinds of hub, so that a text that just misses one may still match the other.
         hub = F.when(F.col("sketch") % 2 == 0, F.min("of")).otherwise(F.max("of"))
@@ -268,22 +296,22 @@ def near_copy_roots(texts: DataFrame, similarity: float = 0.8, rounds: int = 2)
         hubs = stored(f"hubs-{number}", members.groupBy("sketch").agg(hub.alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"))
         rest = stored(f"rest-{number}", members.join(hubs, "sketch").where("of != hub"))
         pairs = stored(f"pairs-{number}", rest.select("of", "hub").distinct())
-        links = links.unionByName(matches(str(number), pairs))
-        roots = stored(f"roots-{number}", connected_components(links))
+        found = matches(str(number), pairs)
+        links = links.unionByName(found)
         if number < rounds - 1:
-            # Texts that are not in their hub's group by now meet again without it.
-            group = roots.select(F.col("node").alias("of"), "root")
-            hub_group = roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root"))
-            apart = pairs.join(group, "of", "left").join(hub_group, "hub", "left").where("root is null or hub_root is null or root != hub_root")
-            members = stored(f"members-{number + 1}", rest.join(apart.select("of", "hub"), ["of", "hub"]).select("of", "sketch"))
+            # Texts that do not match their hub meet again without it.
+            members = stored(f"members-{number + 1}", rest.join(found, ["of", "hub"], "left_anti").select("of", "sketch"))
 
+    roots = connected_components(links)
     home = F.xxhash64(F.coalesce("root", "of")).alias("home")
     placed = stored("placed", sketches.join(roots.withColumnRenamed("node", "of"), "of", "left").select("of", "sketch", home))
     several = stored("several", placed.groupBy("sketch").agg(F.min("home").alias("a"), F.max("home").alias("b")).where("a != b").select("sketch"))
     open_ = stored("open", placed.join(several, "sketch").select("of", "home").distinct())
     unsettled = stored("unsettled", texts_of(open_.select("of")).join(open_, "of").select("of", "home", "text"))
-    pairs = stored("pairs-open", _open_pairs(unsettled, stored, similarity))
-    return stored("roots", connected_components(links.unionByName(matches("open", pairs))))
+    rare, near = _join_large_homes(_rare_shingles(unsettled, stored, similarity), stored, matches)
+    found = near.unionByName(matches("open", stored("pairs-open", _open_pairs(rare, stored, similarity))))
+    # The groups so far stand for the links they came from.
+    return connected_components(roots.toDF("of", "hub").unionByName(found))
 
 
 def near_copy_groups(texts: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -84,6 +84,24 @@ def test_near_copies_among_texts_of_one_template(spark):
     assert found == {i: i for i in range(300)} | {i: k for i, k in near}
 
 
+def test_stragglers_of_a_large_group_meet_few_of_its_members(spark):
+    rng, fresh = random.Random(8), iter(range(10**6))
+    base = [f"w{next(fresh)}" for _ in range(600)]
+    # Each copy changes 30 words, in a few places, so that two copies are about 0.82 alike and share few sketches.
+    texts = []
+    for _ in range(250):
+        text = list(base)
+        for at in rng.sample(range(0, 600, 10), 5):
+            text[at : at + 6] = [f"w{next(fresh)}" for _ in range(6)]
+        texts.append(" ".join(text))
+    folder = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(folder))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.group_id for r in near_copy_groups(rows).collect()} == {0}
+    (run,) = (x for x in set(os.listdir(folder)) - before if x.startswith("near-copies"))
+    assert spark.read.parquet(f"{folder}/{run}/pairs-open").count() < len(texts)
+
+
 def test_phrases_equal_a_plain_search(spark):
     rng, word = random.Random(5), re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
     words = lambda t: word.findall("".join(c.lower() if c.isascii() else c for c in t or ""))
