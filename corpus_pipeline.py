@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.llm.jobs import spoiled
 from marketpanel.llm.language_crf import identify_language, train_tagger
-from marketpanel.llm.near_copies import near_copy_groups
+from marketpanel.llm.near_copies import keep_one_of_each_group
 from marketpanel.llm.phrase_index import covered, find_items
 from marketpanel.llm.piece_tokens import Pieces, encode_texts
 from marketpanel.llm.repeats import remove_repeats
@@ -59,8 +59,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of each group of near copies."""
-    found = near_copy_groups(_set_aside(docs)).where(F.col("doc_id").eqNullSafe(F.col("group_id")))
-    return _restore(found.dropDuplicates(["group_key"]), docs)
+    return _restore(keep_one_of_each_group(_set_aside(docs)), docs)
 
 
 def _word_codes(text: Column) -> Column:

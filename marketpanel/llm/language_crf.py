@@ -26,6 +26,8 @@ ORDERS = (2, 3, 4)
 SLOTS = 1 << 16
 #: Bytes whose features are computed at once, which bounds memory for any text length.
 SLICE = 1 << 16
+#: Words scored at once; a row of weights is held for each of their bytes.
+SCORED = 1 << 14
 #: Texts scanned together hold about so many bytes, or are one longer text.
 BATCH = 1 << 20
 #: Words that one step of the scan covers in each of the chunks it runs side by side.
@@ -150,10 +152,15 @@ class LanguageTagger:
     def _scores(self, f: Features) -> np.ndarray:
         if not len(f.begin):
             return np.zeros((0, len(self.languages)), np.float32)
-        total = self.grams[0].take(f.slots[0], axis=0)
-        for table, slots in zip(self.grams[1:], f.slots[1:], strict=True):
-            total += table.take(slots, axis=0)
-        return np.add.reduceat(total, f.first, axis=0) + self.words.take(f.whole, axis=0)
+        found, bounds = self.words.take(f.whole, axis=0), np.append(f.first, len(f.slots[0]))
+        for at in range(0, len(f.first), SCORED):
+            first = f.first[at : at + SCORED]
+            part = slice(first[0], bounds[at + len(first)])
+            total = self.grams[0].take(f.slots[0][part], axis=0)
+            for table, slots in zip(self.grams[1:], f.slots[1:], strict=True):
+                total += table.take(slots[part], axis=0)
+            found[at : at + SCORED] += np.add.reduceat(total, first - first[0], axis=0)
+        return found
 
     def _transition(self) -> np.ndarray:
         return np.exp(self.switch - self.switch.max())

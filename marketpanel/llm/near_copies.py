@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.llm.components import connected_components
@@ -314,6 +314,12 @@ def near_copy_roots(texts: DataFrame, similarity: float = 0.8, rounds: int = 2)
     return connected_components(roots.toDF("of", "hub").unionByName(found))
 
 
+def _rooted(texts: DataFrame, similarity: float, *columns: Column) -> DataFrame:
+    """``columns`` of each row, its text key ``_of`` and its group's ``_root``."""
+    roots = near_copy_roots(texts, similarity).select(F.col("node").alias("_of"), F.col("root").alias("_root"))
+    return texts.select(text_key(F.col("text")).alias("_of"), *columns).join(roots, "_of", "left").withColumn("_root", F.coalesce("_root", "_of"))
+
+
 def near_copy_groups(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``texts`` (doc_id, text and any others) with the columns group_key and group_id.
 
@@ -321,8 +327,18 @@ def near_copy_groups(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
     null texts are one group.  ``group_key`` names the group; ``group_id`` is its smallest doc_id,
     null only if all of them are.
     """
-    roots = near_copy_roots(texts, similarity).select(F.col("node").alias("_of"), F.col("root").alias("_root"))
-    keyed = texts.withColumn("_of", text_key(F.col("text"))).join(roots, "_of", "left").withColumn("_of", F.coalesce("_root", "_of")).drop("_root")
-    ids = keyed.groupBy("_of").agg(F.min("doc_id").alias("group_id"))
-    named = keyed.drop("group_id", "group_key").join(ids, "_of")
-    return named.withColumn("group_key", F.concat_ws("-", F.hex("_of.key"), F.hex("_of.check"))).drop("_of")
+    rows = _rooted(texts, similarity, F.col("doc_id")).groupBy("_of", "_root").agg(F.min("doc_id").alias("_id"))
+    ids = rows.groupBy("_root").agg(F.min("_id").alias("group_id"))
+    groups = rows.join(ids, "_root").select("_of", "group_id", F.concat_ws("-", F.hex("_root.key"), F.hex("_root.check")).alias("group_key"))
+    # The texts themselves move once, to meet what was found out from their keys.
+    return texts.drop("group_id", "group_key").withColumn("_of", text_key(F.col("text"))).join(groups.hint("merge"), "_of").drop("_of")
+
+
+def keep_one_of_each_group(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """One row of each group of near copies: that with the smallest doc_id, a null one only if there is no other."""
+    row = F.struct(F.xxhash64("text", "doc_id").alias("key"), F.hash("text", "doc_id").alias("check"))
+    rows = _rooted(texts, similarity, F.col("doc_id"), row.alias("_row"))
+    first = rows.groupBy("_root").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")).alias("first"))
+    # Rows with equal keys already lie together after the join, so the texts move only once.
+    chosen = texts.withColumn("_row", row).join(first.select("first._row").hint("merge"), "_row", "left_semi")
+    return chosen.dropDuplicates(["_row"]).drop("_row")

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketpanel.llm.near_copies import aligned_similarity, labelled_shingles, near_copy_groups
+from marketpanel.llm import near_copies
+from marketpanel.llm.near_copies import aligned_similarity, keep_one_of_each_group, labelled_shingles, near_copy_groups
 from marketpanel.llm.phrase_index import covered, find_items
 from marketpanel.llm.piece_tokens import Pieces, decode_texts, encode_texts, states
 from marketpanel.llm.repeats import remove_repeats
@@ -102,6 +103,21 @@ def test_stragglers_of_a_large_group_meet_few_of_its_members(spark):
     assert spark.read.parquet(f"{folder}/{run}/pairs-open").count() < len(texts)
 
 
+def plan_of(table):
+    mode = table.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return table._jdf.queryExecution().explainString(mode)
+
+
+def test_texts_move_once_to_meet_their_group(spark, monkeypatch):
+    key = "struct<key: long, check: int>"
+    monkeypatch.setattr(near_copies, "near_copy_roots", lambda texts, similarity: spark.createDataFrame([], f"node {key}, root {key}"))
+    rows = spark.createDataFrame([(3, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (None, "x"), (2, None), (None, None)], "doc_id long, text string")
+    for found in (near_copy_groups(rows), keep_one_of_each_group(rows)):
+        moves = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(found))
+        assert moves and sum("text#" in columns for columns in moves) == 1
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, "a b c d e f"), (2, None), (None, "x")]
+
+
 def test_phrases_equal_a_plain_search(spark):
     rng, word = random.Random(5), re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
     words = lambda t: word.findall("".join(c.lower() if c.isascii() else c for c in t or ""))
